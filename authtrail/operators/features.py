@@ -93,11 +93,15 @@ def ip_failed_ratio(ev: DataFrame) -> DataFrame:
     )
 
 
-def ip_features(ev: DataFrame, keys: Sequence[str] = ("source_ip",)) -> DataFrame:
+def ip_features(
+    ev: DataFrame, keys: Sequence[str] = ("source_ip",), extra: Sequence[Column] = ()
+) -> DataFrame:
     """The six-feature profile per key (by default per source address).
 
     ``keys`` can add a grouping column in front of the address, such as
     ``source_file`` or ``host``, to profile an address per file or per host.
+    ``extra`` aggregates (aliased) ride along in the same shuffle and are
+    kept after the features.
     """
     user = extract_username("message")
     agg = ev.groupBy(*keys).agg(
@@ -106,11 +110,16 @@ def ip_features(ev: DataFrame, keys: Sequence[str] = ("source_ip",)) -> DataFram
         F.count(F.lit(1)).alias("_events"),
         F.min(_secs()).alias("_lo"),
         F.max(_secs()).alias("_hi"),
+        *extra,
     )
-    return finish_features(agg, keys)
+    extra_names = [c for c in agg.columns if c not in _AGG_NAMES and c not in keys]
+    return finish_features(agg, keys, extra_names)
 
 
-def finish_features(agg: DataFrame, keys: Sequence[str]) -> DataFrame:
+_AGG_NAMES = ("failed_count", "success_count", "invalid_user_count", "unique_users_tried", "_events", "_lo", "_hi")
+
+
+def finish_features(agg: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Six features from summed counts, distinct users, event count and time range."""
     minutes = span_minutes(F.col("_lo"), F.col("_hi"))
     return agg.select(
@@ -123,6 +132,7 @@ def finish_features(agg: DataFrame, keys: Sequence[str]) -> DataFrame:
         failed_ratio(F.col("failed_count"), F.col("success_count"), F.col("invalid_user_count")).alias(
             "failed_ratio"
         ),
+        *extra,
     )
 
 

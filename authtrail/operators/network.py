@@ -107,6 +107,8 @@ def partition_gradients(z: DataFrame, net: Network, z_columns: list[str]) -> Dat
         acc = np.zeros(N_PARAMS + 2)
         for batch in batches:
             m = _matrix(batch, z_columns)
+            # A row with a NaN feature has no gradient; it is left out of the fit.
+            m = m[np.isfinite(m).all(axis=1)]
             if len(m) == 0:
                 continue
             part_loss, part_g = gradient_sums(local, m)

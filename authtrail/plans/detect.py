@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, FEATURES, DetectorConfig
@@ -22,17 +22,38 @@ from authtrail.operators.network import reconstruction_error
 from authtrail.operators.quantiles import exact_percentiles
 from authtrail.operators.rules import rule_columns
 from authtrail.operators.scaling import Scaler, fit_scaler, standardize, z_names
+from authtrail.operators.training import train_autoencoder
 from authtrail.operators.verdict import is_anomaly, saved_scores, with_scores
 from authtrail.plans.ingest import events_with_ip
 from authtrail.session import cut_lineage
 from authtrail.sources.params import Network, SavedModel
 
 VERDICT_COLUMNS = ("anomaly_score", "is_anomaly")
+# Per-address columns carried from the address table through scoring.
+CARRIED = ("is_internal", "rule", "failed_count", "success_count", "invalid_user_count", "first_event")
+
+
+def first_event_key() -> Column:
+    """An event's place in first-seen order, as a struct that sorts in that order."""
+    return F.struct(
+        F.col("timestamp").isNull().alias("t_null"),
+        "timestamp",
+        "host",
+        "process",
+        "pid",
+        "message",
+        "line_id",
+    )
 
 
 def address_table(ev: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Features, internal status and rules of every address, materialized once."""
-    feats = ip_features(events_with_ip(ev))
+    """Features, internal status, rules and first event of every address, materialized once.
+
+    The first event is a grouped minimum in the same aggregation as the
+    features: every event of an address shares its verdict, so a flagged
+    address's first flagged event is its first event.
+    """
+    feats = ip_features(events_with_ip(ev), extra=[F.min(first_event_key()).alias("first_event")])
     rules = rule_columns(cfg)
     table = feats.select(
         "*",
@@ -48,7 +69,7 @@ def partitions_for(rows: int, cfg: DetectorConfig = DEFAULT) -> int:
 
 def standardized(addresses: DataFrame, scaler: Scaler, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """z-scores of every address, sized into partitions for the model and materialized."""
-    z = standardize(addresses, scaler, keep=("is_internal", "rule"))
+    z = standardize(addresses, scaler, keep=CARRIED)
     n = addresses.count()
     return cut_lineage(z.repartition(partitions_for(n, cfg)))
 
@@ -65,21 +86,50 @@ class Scored:
 
 def score(z: DataFrame, scaler: Scaler, net: Network) -> Scored:
     """Reconstruction errors under ``net`` and scores scaled over these addresses."""
-    err = reconstruction_error(z, net, z_names(), keep=("source_ip", "is_internal", "rule", *z_names()))
+    err = reconstruction_error(z, net, z_names(), keep=("source_ip", *CARRIED, *z_names()))
     err = cut_lineage(err)
     table = cut_lineage(with_scores(err))
     return Scored(table, scaler, net, table.count())
 
 
+def fit_and_score(
+    addresses: DataFrame,
+    cfg: DetectorConfig = DEFAULT,
+    network: Network | None = None,
+    start: Network | None = None,
+) -> Scored:
+    """Scale the addresses, train (unless ``network`` is given) and score them.
+
+    ``start`` continues training from saved weights instead of fresh ones.
+    """
+    scaler = fit_scaler(addresses)
+    z = standardized(addresses, scaler, cfg)
+    if network is None:
+        network = train_autoencoder(z, z_names(), cfg, start=start).network
+    return score(z, scaler, network)
+
+
 def cutoffs(scored: Scored, ps: Sequence[float]) -> dict[float, float]:
     """Exact percentile cutoffs of the unrounded scores over all addresses."""
     return exact_percentiles(scored.table, "raw_score", ps)
 
 
-def verdicts(scored: Scored, p: float, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """source_ip, anomaly_score and is_anomaly at percentile ``p``."""
-    cut = cutoffs(scored, [p])[p]
-    return scored.table.select("source_ip", "anomaly_score", is_anomaly(cut, cfg).alias("is_anomaly"))
+def verdicts(scored: Scored, p: float, cfg: DetectorConfig = DEFAULT, cutoff: float | None = None) -> DataFrame:
+    """Per-address verdict table at percentile ``p``, materialized.
+
+    Columns: source_ip, the carried per-address columns, raw_score,
+    anomaly_score, cutoff and is_anomaly.
+    """
+    cut = cutoffs(scored, [p])[p] if cutoff is None else cutoff
+    table = scored.table.select(
+        "source_ip",
+        *CARRIED,
+        "raw_score",
+        "anomaly_score",
+        F.lit(cut).alias("cutoff"),
+        is_anomaly(cut, cfg).alias("is_anomaly"),
+    )
+    return cut_lineage(table)
 
 
 def saved_model_verdicts(addresses: DataFrame, model: SavedModel, cfg: DetectorConfig = DEFAULT) -> DataFrame:
@@ -116,56 +166,54 @@ def flagged_events(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("is_anomaly"))
 
 
-def first_event_order() -> list:
-    """Event order used for 'first seen': time (nulls last), host, process, pid, message, line_id."""
-    return [
-        F.col("timestamp").asc_nulls_last(),
-        F.col("host"),
-        F.col("process"),
-        F.col("pid"),
-        F.col("message"),
-        F.col("line_id"),
-    ]
-
-
 def flagged_ips(flagged: DataFrame) -> DataFrame:
     """First flagged event per address, and the address's position in first-seen order.
 
-    The first event is a grouped minimum over a struct in event order, reduced
-    map-side; only the one-row-per-address result is ranked.
+    Order: time (nulls last), host, process, pid, message, line_id; positions
+    count from 1, ties by address. The first event is a grouped minimum over a
+    struct in that order, reduced map-side; only the one-row-per-address
+    result is ranked.
     """
-    key = F.struct(
-        F.col("timestamp").isNull().alias("t_null"),
-        "timestamp",
-        "host",
-        "process",
-        "pid",
-        "message",
-        "line_id",
-        "anomaly_score",
-    )
+    key = F.struct(first_event_key().alias("k"), F.col("anomaly_score"))
     first = flagged.groupBy("source_ip").agg(F.min(key).alias("f"))
-    rows = first.select(
+    rows = first.select("source_ip", F.col("f.k").alias("first_event"), F.col("f.anomaly_score").alias("anomaly_score"))
+    return first_seen_positions(rows)
+
+
+def flagged_ips_from_addresses(verdict: DataFrame) -> DataFrame:
+    """The same rows from a per-address verdict table that carries ``first_event``."""
+    return first_seen_positions(verdict.where(F.col("is_anomaly")).select("source_ip", "first_event", "anomaly_score"))
+
+
+def first_seen_positions(rows: DataFrame) -> DataFrame:
+    """source_ip, line_id, timestamp, anomaly_score and position from first-event rows."""
+    ranked = with_position(rows.withColumn("_order", F.col("first_event")), ["_order", "source_ip"])
+    return ranked.select(
         "source_ip",
-        F.col("f.line_id").alias("line_id"),
-        F.col("f.timestamp").alias("timestamp"),
-        F.col("f.anomaly_score").alias("anomaly_score"),
-        F.col("f").alias("_order"),
+        F.col("first_event.line_id").alias("line_id"),
+        F.col("first_event.timestamp").alias("timestamp"),
+        "anomaly_score",
+        "position",
     )
-    return with_position(rows)
 
 
-def with_position(rows: DataFrame) -> DataFrame:
-    """Number rows 1..n by (_order, source_ip) with a distributed global sort.
+def with_position(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Number rows 1..n in ``order`` with a distributed sort, as ``position`` (INT).
 
-    ``zipWithIndex`` after a range-partitioned sort assigns positions without
-    moving every address into one task.
+    The range-partitioned sort is materialized; each sorted partition's row
+    count (one row per partition) gives its offset, and each row adds its
+    place inside its partition. No step gathers the rows in one task.
     """
-    ordered = rows.orderBy("_order", "source_ip").drop("_order")
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (*t[0], t[1] + 1))
-    out = ordered.sparkSession.createDataFrame(indexed, schema.add("position", "long"))
-    return out.withColumn("position", F.col("position").cast("int"))
+    ordered = rows.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+    )
+    ordered = cut_lineage(ordered)
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
+    out = ordered.join(F.broadcast(offsets), "_part").withColumn("position", position)
+    return out.drop("_part", "_mid", "_first", "_before", *[c for c in order if c.startswith("_")])
 
 
 def flagged_ip_count(flagged: DataFrame) -> DataFrame:
