@@ -45,7 +45,7 @@ def _col(c: str | Column) -> Column:
 
 def _octets(ip: Column) -> list[Column]:
     parts = F.split(ip, r"\.")
-    return [F.try_cast(F.get(parts, i), "int") for i in range(4)]
+    return [F.get(parts, i).try_cast("int") for i in range(4)]
 
 
 def is_valid_ipv4(ip: str | Column) -> Column:

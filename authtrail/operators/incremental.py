@@ -65,6 +65,20 @@ def publish(state: DataFrame, pairs: DataFrame) -> DataFrame:
     return finish_features(joined, ["source_ip"])
 
 
+def arrival_batches(lines: DataFrame, batch_days: int = 7):
+    """Yield ``(batch_id, lines)`` for consecutive ``batch_days``-day ranges of arrival.
+
+    Batch ids are day numbers of each range's start, so they grow with
+    arrival time and stay the same for the same input.
+    """
+    day = F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("bigint")
+    bounds = lines.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds.lo is None:
+        return
+    for start in range(int(bounds.lo), int(bounds.hi) + 1, batch_days):
+        yield start, lines.where((day >= start) & (day < start + batch_days))
+
+
 class FeatureStore:
     """The stored per-address state in folder ``root`` (on shared storage)."""
 

@@ -86,7 +86,7 @@ def reconstruction_error(
     fields = [z.schema[c] for c in keep]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", error DOUBLE"
     weights = net.flat()
-    inputs = list(keep) + list(z_columns)
+    inputs = list(keep) + [c for c in z_columns if c not in keep]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = Network.from_flat(weights)
@@ -99,10 +99,12 @@ def reconstruction_error(
 
 
 def partition_gradients(z: DataFrame, net: Network, z_columns: list[str]) -> DataFrame:
-    """One row per partition: ``g`` = [rows seen, loss sum, gradient sums...]."""
+    """One row per partition: its index ``part`` and ``g`` = [rows, loss sum, gradient sums...]."""
     weights = net.flat()
 
     def grads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         local = Network.from_flat(weights)
         acc = np.zeros(N_PARAMS + 2)
         for batch in batches:
@@ -115,21 +117,24 @@ def partition_gradients(z: DataFrame, net: Network, z_columns: list[str]) -> Dat
             acc[0] += len(m)
             acc[1] += part_loss
             acc[2:] += part_g
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))], names=["g"])
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([acc.tolist()], pa.list_(pa.float64()))],
+            names=["part", "g"],
+        )
 
-    return z.select(*z_columns).mapInArrow(grads, "g ARRAY<DOUBLE>")
+    return z.select(*z_columns).mapInArrow(grads, "part INT, g ARRAY<DOUBLE>")
 
 
 def full_batch_gradient(z: DataFrame, net: Network, z_columns: list[str]) -> tuple[int, float, np.ndarray]:
     """Row count, loss sum and gradient sum over the whole table, in one job.
 
-    Per-partition sums are exploded to (position, value) and summed by a
-    Spark aggregation, so the driver receives N_PARAMS + 2 numbers no matter
-    how many partitions there are.
+    Each partition sends back one row of N_PARAMS + 2 partial sums, so the
+    driver receives one small vector per partition, never the addresses. The
+    partial sums are added in partition order, so the result does not depend
+    on which task finishes first.
     """
-    parts = partition_gradients(z, net, z_columns)
-    cells = parts.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v"))
     acc = np.zeros(N_PARAMS + 2)
-    for row in cells.collect():
-        acc[row.pos] = row.v
+    for row in sorted(partition_gradients(z, net, z_columns).collect(), key=lambda r: r.part):
+        acc += np.asarray(row.g, dtype=np.float64)
     return int(round(acc[0])), float(acc[1]), acc[2:]

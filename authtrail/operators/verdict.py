@@ -101,17 +101,32 @@ def verdict_breakdown(verdicts: DataFrame, cfg: DetectorConfig = DEFAULT) -> Dat
 def cutoff_sweep(
     spark: SparkSession, scored: DataFrame, cutoffs: dict[float, float], cfg: DetectorConfig = DEFAULT
 ) -> DataFrame:
-    """Cutoff and flagged counts for each percentile, all from one pass over the addresses."""
-    aggs = []
-    for i, (p, cut) in enumerate(cutoffs.items()):
-        flag = is_anomaly(cut, cfg)
-        aggs.append(F.count_if(flag & ~F.col("is_internal")).alias(f"e{i}"))
-        aggs.append(F.count_if(flag & F.col("is_internal")).alias(f"i{i}"))
-    row = scored.agg(*aggs).first()
+    """Cutoff and flagged counts for each percentile, from one pass over the addresses.
+
+    Scores carry four decimals, so there are at most 10,001 distinct values.
+    The addresses are reduced to one row per distinct score (counts of
+    external addresses, external ones with a rule hit, internal ones with a
+    rule hit), and every percentile is evaluated on that small histogram.
+    """
+    internal, rule, score = F.col("is_internal"), F.col("rule"), F.col("anomaly_score")
+    hist = scored.groupBy(score.alias("s")).agg(
+        F.count_if(~internal).alias("ext"),
+        F.count_if(~internal & rule).alias("ext_rule"),
+        F.count_if(internal & rule).alias("int_rule"),
+    )
+    bins = hist.collect()
+    flagged_internal = sum(int(b.int_rule) for b in bins)
     rows = []
-    for i, (p, cut) in enumerate(cutoffs.items()):
-        ext, inter = int(row[f"e{i}"]), int(row[f"i{i}"])
-        rows.append((int(p), None if math.isnan(cut) else float(cut), ext, inter, ext + inter))
+    for p, cut in cutoffs.items():
+        ext = 0
+        for b in bins:
+            if b.s is None:
+                ext += int(b.ext_rule)
+            elif not math.isnan(cut) and b.s > cut:
+                ext += int(b.ext)
+            elif b.s > cfg.score_floor:
+                ext += int(b.ext_rule)
+        rows.append((int(p), None if math.isnan(cut) else float(cut), ext, flagged_internal, ext + flagged_internal))
     return spark.createDataFrame(
         rows, "p INT, cutoff DOUBLE, flagged_external BIGINT, flagged_internal BIGINT, flagged BIGINT"
     )

@@ -220,5 +220,38 @@ def flagged_ip_count(flagged: DataFrame) -> DataFrame:
     return flagged.agg(F.count_distinct("source_ip").alias("flagged_ips"))
 
 
+def flagged_ip_count_from_addresses(verdict: DataFrame) -> DataFrame:
+    """The same count from a per-address verdict table (one row per address)."""
+    return verdict.agg(F.count_if(F.col("is_anomaly")).alias("flagged_ips"))
+
+
+def fine_tune_and_score(
+    addresses: DataFrame, base: SavedModel, cfg: DetectorConfig = DEFAULT, steps: int | None = None
+) -> Scored:
+    """Continue training ``base`` on these addresses, on ``base``'s own feature scale."""
+    if base.feature_mean is None:
+        raise ValueError(f"model version {base.version!r} has no saved scaler")
+    scaler = Scaler(tuple(map(float, base.feature_mean)), tuple(map(float, base.feature_std)))
+    z = standardized(addresses, scaler, cfg)
+    network = train_autoencoder(z, z_names(), cfg, start=base.network, steps=steps).network
+    return score(z, scaler, network)
+
+
+def to_saved_model(scored: Scored, version: str, p: float) -> SavedModel:
+    """A run's scaler, network, error range and cutoff at ``p`` as one model version."""
+    e = F.col("error")
+    row = scored.table.agg(F.min(F.when(~F.isnan(e), e)), F.max(F.when(~F.isnan(e), e))).first()
+    mean, std = scored.scaler.as_arrays()
+    return SavedModel(
+        version=version,
+        network=scored.network,
+        feature_mean=mean,
+        feature_std=std,
+        error_min=row[0],
+        error_max=row[1],
+        cutoff=cutoffs(scored, [p])[p],
+    )
+
+
 def feature_names() -> tuple[str, ...]:
     return FEATURES

@@ -72,6 +72,19 @@ def events(lines: DataFrame, year: int = DEFAULT.year, keep: tuple[str, ...] = (
     return ev.select(cols[0], *keep, *cols[1:])
 
 
+def ingest_events_table(lines: DataFrame, path: str, year: int = DEFAULT.year) -> DataFrame:
+    """Parse and normalize every line and store the events as Parquet at ``path``.
+
+    Fails when no line parses, before anything is written. A rerun replaces
+    the stored table instead of appending to it. Returns the stored rows.
+    """
+    ev = events(lines, year, keep=("source_file", "line_no"))
+    if ev.isEmpty():
+        raise ValueError("no log line could be parsed; nothing was written")
+    ev.write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def events_with_ip(ev: DataFrame) -> DataFrame:
     """Events that name a source address: the input of every per-address step."""
     return ev.where(F.col("source_ip").isNotNull())

@@ -10,10 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+# Applications whose Python workers have been sent this package.
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -30,6 +33,40 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    Syslog times carry no zone and are read as UTC, so the session time zone
+    is UTC; the checkpoint folder is resolved once.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    checkpoint_dir(spark)
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per application.
+
+    Scoring and training run NumPy code of this package inside tasks; the
+    workers import it from a zip that Spark distributes, as with
+    ``--py-files``, so no install on the executors is needed.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    zpath = os.path.join(tempfile.mkdtemp(prefix="authtrail-pkg-"), "authtrail.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(sc.applicationId)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared checkpoint folder for one output."""
     base = checkpoint_dir(spark)

@@ -130,3 +130,22 @@ def model_rows(
         (first_param_id + n, model.version, saved_at) + rec for n, rec in enumerate(recs)
     ]
     return spark.createDataFrame(data, PARAM_SCHEMA)
+
+
+def append_version(rows: DataFrame, table_dir: str, version: str) -> DataFrame:
+    """Append one version's rows to the parameter table in ``table_dir``.
+
+    A version already present there is not appended again; the stored rows of
+    the version are returned either way.
+    """
+    spark = rows.sparkSession
+    try:
+        existing = spark.read.schema(PARAM_SCHEMA).parquet(table_dir)
+        present = not existing.where(F.col("model_version") == version).isEmpty()
+    except Exception as exc:  # a new table: the folder does not exist yet
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        present = False
+    if not present:
+        rows.write.mode("append").parquet(table_dir)
+    return spark.read.schema(PARAM_SCHEMA).parquet(table_dir).where(F.col("model_version") == version)
