@@ -12,10 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing Unicode whitespace of a raw line.
-STRIP_PATTERN = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters, the set that (?U)\s matches: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# U+2000..U+200A (en quad .. hair space), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A syslog line: "Mon  D HH:MM:SS host process[pid]: message", anchored at the start.
 LINE_PATTERN = r"(?Ud)^(\w+\s+\d+\s[\d:]+)\s(\S+)\s(\S+)\[(\d+)\]:\s(.+)"
+# LINE_PATTERN plus the rest of the text, so a rewrite of the match covers the whole line.
+PACK_PATTERN = LINE_PATTERN + "(?s:.*)"
+# Marks a line rewritten by syslog_record; it is not a word character, so no fitting line starts with it.
+PACK_MARK = "\u0001"
 # Groups of LINE_PATTERN, in order.
 LINE_FIELDS = ("timestamp", "host", "process", "pid", "message")
 # Source address: the digits and dots after the first "from" and one whitespace.
@@ -40,18 +51,63 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_line(value: str | Column) -> Column:
-    """The line without leading and trailing Unicode whitespace."""
-    return F.regexp_replace(_col(value), STRIP_PATTERN, "")
+    """The line without leading and trailing Unicode whitespace.
+
+    A character-set trim, linear in the line length, rather than a regular
+    expression that would retry a trailing match at every position.
+    """
+    return F.btrim(_col(value), F.lit(WHITESPACE))
+
+
+def pack_syslog(line: str | Column) -> Column:
+    """A stripped line rewritten as ``MARK pid host process timestamp|message`` by one
+    regular-expression pass; a line that does not fit comes back unchanged.
+
+    pid, host and process hold no whitespace, so single spaces separate them;
+    the timestamp (word, space and digit characters and colons) holds no
+    ``|``, so the first ``|`` ends it and the message keeps any later ones.
+    Compute it once per line as its own column and read the fields from it
+    with ``unpack_syslog``.
+    """
+    return F.regexp_replace(_col(line), PACK_PATTERN, PACK_MARK + "$4 $2 $3 $1|$5")
+
+
+def unpack_syslog(packed: str | Column, line: str | Column) -> Column:
+    """The five fields of a ``pack_syslog`` result as a struct; null when the line did not fit.
+
+    A line that does not fit was left unchanged, so it starts with the marker
+    only if it already did; no fitting line can, the marker not being a word
+    character.
+    """
+    packed, line = _col(packed), _col(line)
+    fits = packed.startswith(PACK_MARK) & ~line.startswith(PACK_MARK)
+    head = F.split(packed.substr(F.lit(len(PACK_MARK) + 1), F.length(packed)), " ", 4)
+    tail = F.split(F.get(head, 3), r"\|", 2)
+    return F.when(
+        fits,
+        F.struct(
+            F.get(tail, 0).alias("timestamp"),
+            F.get(head, 1).alias("host"),
+            F.get(head, 2).alias("process"),
+            F.get(head, 0).alias("pid"),
+            F.get(tail, 1).alias("message"),
+        ),
+    )
+
+
+def syslog_record(line: str | Column) -> Column:
+    """The five syslog fields of a stripped line as a struct; null when it does not fit."""
+    return unpack_syslog(pack_syslog(line), line)
 
 
 def matches_syslog(line: str | Column) -> Column:
     """True when a stripped line has the five syslog fields."""
-    return _col(line).rlike(LINE_PATTERN)
+    return syslog_record(line).isNotNull()
 
 
 def syslog_field(line: str | Column, name: str) -> Column:
-    """One field of a syslog line; only meaningful where ``matches_syslog`` holds."""
-    return F.regexp_extract(_col(line), LINE_PATTERN, LINE_FIELDS.index(name) + 1)
+    """One field of a syslog line; null where ``matches_syslog`` does not hold."""
+    return syslog_record(line)[name]
 
 
 def parse_timestamp(text: str | Column, year: int = 1900) -> Column:

@@ -208,7 +208,7 @@ def incremental_ip_features(
     data_dir: str,
     year: int = DEFAULT.year,
     store_dir: str | None = None,
-    batch_days: int = 7,
+    batch_days: int = 14,
 ) -> DataFrame:
     """Merge the lines into a stored feature state batch by batch (by arrival day).
 

@@ -15,10 +15,10 @@ from authtrail.functions.syslog import (
     LINE_FIELDS,
     classify_event,
     extract_source_ip,
-    matches_syslog,
     parse_timestamp,
+    pack_syslog,
     strip_line,
-    syslog_field,
+    unpack_syslog,
 )
 
 EVENT_COLUMNS = (
@@ -37,20 +37,34 @@ def _stripped(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line", strip_line("value"))
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    """Lines with ``_line`` (stripped) and ``_rec`` (fields, null when unparsed).
+
+    The one regular-expression pass is its own column, so every field reads
+    that result instead of matching the line again.
+    """
+    packed = _stripped(lines).withColumn("_packed", pack_syslog("_line"))
+    return packed.withColumn("_rec", unpack_syslog("_packed", "_line"))
+
+
 def parse_syslog(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Syslog fields of every line that fits the pattern; other lines are dropped.
 
     ``lines`` needs ``line_id`` and ``value``; columns named in ``keep`` are
     carried along (for example ``source_file``).
     """
-    s = _stripped(lines).where(matches_syslog("_line"))
-    fields = [syslog_field("_line", name).alias(name) for name in LINE_FIELDS]
-    return s.select("line_id", *keep, *fields)
+    record = F.col("_rec")
+    # One record per matching line, none otherwise, produced by a generator
+    # rather than a filter: later filters on the fields (such as "has an
+    # address") then stay above the parse instead of being pushed, with the
+    # whole parse, into the scan.
+    parsed = F.inline(F.when(record.isNotNull(), F.array(record)))
+    return _records(lines).select("line_id", *keep, parsed)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The raw lines that ``parse_syslog`` drops, with their original text."""
-    s = _stripped(lines).where(~matches_syslog("_line"))
+    s = _records(lines).where(F.col("_rec").isNull())
     return s.select("line_id", "source_file", "line_no", "value")
 
 
@@ -105,9 +119,9 @@ def parse_quality_by_file(lines: DataFrame, year: int = DEFAULT.year) -> DataFra
     One pass and one shuffle keyed by file; every count is a conditional count
     over the same scan, so nothing is joined back.
     """
-    s = _stripped(lines).withColumn("_ok", matches_syslog("_line"))
-    ts = parse_timestamp(syslog_field("_line", "timestamp"), year)
-    ip = extract_source_ip(syslog_field("_line", "message"))
+    s = _records(lines).withColumn("_ok", F.col("_rec").isNotNull())
+    ts = parse_timestamp(F.col("_rec.timestamp"), year)
+    ip = extract_source_ip(F.col("_rec.message"))
     return s.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_ok").alias("parsed"),

@@ -29,7 +29,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_syslog_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collector's line table: line_id, source_file, line_no, received_at, value."""
-    return read_table(spark, base_dir, "syslog_lines")
+    return spread(read_table(spark, base_dir, "syslog_lines"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer splits than cores.
+
+    Parsing costs far more per line than reading, so a table stored as one
+    unsplittable block would otherwise be parsed by one task. Large inputs
+    already have more splits than cores and are left as they are, with no
+    shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
