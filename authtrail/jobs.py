@@ -32,6 +32,8 @@ from authtrail.session import cut_lineage, prepare, work_path
 from authtrail.sources import lines as src
 from authtrail.sources import params as prm
 from authtrail.sources import reputation as repu
+from authtrail import streaming as st
+from authtrail.streaming import jobs as stj
 
 FROZEN_VERSION = "ae-2026w05"
 SAVED_VERSION = "ae-2026w09"
@@ -612,4 +614,109 @@ def analyze_auth_log(
     return enriched
 
 
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+    base = work_path(spark, name)
+    return sink or f"{base}/out", checkpoint or f"{base}/checkpoint"
+
+
+def _line_source(spark: SparkSession, data_dir: str) -> str:
+    return src.table_path(data_dir, "syslog_lines")
+
+
+def stream_ingest_events(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT.year,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the line table into an events table until the input is used up; return it."""
+    sink, checkpoint = _stream_dirs(spark, "stream-events", sink, checkpoint)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
+    st.run_to_end(st.start_event_ingest(lines, sink, checkpoint, year, available_now=True))
+    return spark.read.parquet(sink)
+
+
+def stream_ip_features(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT.year,
+    store_dir: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the lines into the per-address feature state; return the published table."""
+    store_dir, checkpoint = _stream_dirs(spark, "stream-features", store_dir, checkpoint)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
+    st.run_to_end(st.start_feature_state(lines, store_dir, checkpoint, year, available_now=True))
+    return inc.FeatureStore(spark, store_dir).table()
+
+
+def stream_window_rule_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT.year,
+    window: str = "1 hour",
+    delay: str = "2 hours",
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly rule alerts over the stream, plus the windows still open at its end."""
+    sink, checkpoint = _stream_dirs(spark, "stream-window-alerts", sink, checkpoint)
+    path = _line_source(spark, data_dir)
+    lines = st.line_stream(spark, path, max_files_per_trigger)
+    query = st.run_to_end(
+        st.start_window_rule_alerts(lines, sink, checkpoint, year, window, delay, available_now=True)
+    )
+    emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
+    table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
+    return emitted.unionByName(stj.open_window_alerts(table, stj.last_watermark(query), year, window))
+
+
+def stream_session_rule_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT.year,
+    gap: str = "30 minutes",
+    delay: str = "2 hours",
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rule alerts per burst of activity over the stream, plus bursts still open at its end."""
+    sink, checkpoint = _stream_dirs(spark, "stream-session-alerts", sink, checkpoint)
+    path = _line_source(spark, data_dir)
+    lines = st.line_stream(spark, path, max_files_per_trigger)
+    query = st.run_to_end(
+        st.start_session_rule_alerts(lines, sink, checkpoint, year, gap, delay, available_now=True)
+    )
+    emitted = spark.read.schema(stj.SESSION_ALERT_SCHEMA).parquet(sink)
+    table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
+    return emitted.unionByName(stj.open_session_alerts(table, stj.last_watermark(query), year, gap))
+
+
+def stream_saved_model_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    version: str = SAVED_VERSION,
+    year: int = DEFAULT.year,
+    window: str = "1 hour",
+    delay: str = "2 hours",
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly per-address profiles of the stream scored by a saved model; the alerts so far."""
+    sink, checkpoint = _stream_dirs(spark, "stream-model-alerts", sink, checkpoint)
+    model = prm.read_model(_params(spark, data_dir), version)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
+    st.run_to_end(st.start_saved_model_alerts(lines, model, sink, checkpoint, year, window, delay, available_now=True))
+    return stj.read_model_alerts(spark, sink)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
