@@ -47,10 +47,10 @@ _VALID = (
 _NUMBER = f"({_octet(1)} * 16777216 + {_octet(2)} * 65536 + {_octet(3)} * 256 + {_octet(4)})"
 _INSIDE = " OR ".join(f"{_NUMBER} BETWEEN {_num(a)} AND {_num(b)}" for a, b in _INTERNAL)
 _EXCLUDED = f"{_NUMBER} IN ({', '.join(str(_num(x)) for x in _EXCEPTIONS)})"
-_INTERNAL_EXPR = f"coalesce({_VALID} AND ({_INSIDE}) AND NOT {_EXCLUDED}, false)"
+INTERNAL_EXPR = f"coalesce({_VALID} AND ({_INSIDE}) AND NOT {_EXCLUDED}, false)"
 
 
-def _features_cte(keys: str) -> str:
+def features_cte(keys: str) -> str:
     return f"""{EVENTS_CTE},
 agg AS (
   SELECT {keys},
@@ -80,55 +80,55 @@ _RULES = (
     "failed_count >= 8 AS rule_failed, invalid_user_count >= 3 AS rule_invalid, "
     "failed_ratio >= 0.9 AS rule_ratio"
 )
-_ANY_RULE = "(failed_count >= 8 OR invalid_user_count >= 3 OR failed_ratio >= 0.9)"
+ANY_RULE = "(failed_count >= 8 OR invalid_user_count >= 3 OR failed_ratio >= 0.9)"
 
-ADDRESS_FEATURES_SQL = f"WITH {_features_cte('source_ip')} SELECT source_ip, {FEATURE_COLUMNS} FROM features"
+ADDRESS_FEATURES_SQL = f"WITH {features_cte('source_ip')} SELECT source_ip, {FEATURE_COLUMNS} FROM features"
 
 ADDRESS_FILE_FEATURES_SQL = (
-    f"WITH {_features_cte('source_file, source_ip')} SELECT source_file, source_ip, {FEATURE_COLUMNS} FROM features"
+    f"WITH {features_cte('source_file, source_ip')} SELECT source_file, source_ip, {FEATURE_COLUMNS} FROM features"
 )
 
 ADDRESS_HOST_FEATURES_SQL = (
-    f"WITH {_features_cte('host, source_ip')} SELECT host, source_ip, {FEATURE_COLUMNS} FROM features"
+    f"WITH {features_cte('host, source_ip')} SELECT host, source_ip, {FEATURE_COLUMNS} FROM features"
 )
 
 ADDRESS_EVENT_COUNTS_SQL = (
-    f"WITH {_features_cte('source_ip')} "
+    f"WITH {features_cte('source_ip')} "
     "SELECT source_ip, failed_count, success_count, invalid_user_count FROM features"
 )
 
-ADDRESS_UNIQUE_USERS_SQL = f"WITH {_features_cte('source_ip')} SELECT source_ip, unique_users_tried FROM features"
+ADDRESS_UNIQUE_USERS_SQL = f"WITH {features_cte('source_ip')} SELECT source_ip, unique_users_tried FROM features"
 
 ADDRESS_ATTEMPT_RATE_SQL = (
-    f"WITH {_features_cte('source_ip')} SELECT source_ip, events, span_minutes, attempt_rate FROM features"
+    f"WITH {features_cte('source_ip')} SELECT source_ip, events, span_minutes, attempt_rate FROM features"
 )
 
-ADDRESS_FAILED_RATIO_SQL = f"WITH {_features_cte('source_ip')} SELECT source_ip, failed_ratio FROM features"
+ADDRESS_FAILED_RATIO_SQL = f"WITH {features_cte('source_ip')} SELECT source_ip, failed_ratio FROM features"
 
 ADDRESS_FIRST_LAST_SEEN_SQL = f"""WITH {EVENTS_CTE}
 SELECT source_ip, min(timestamp) AS first_seen, max(timestamp) AS last_seen, CAST(count(*) AS BIGINT) AS events
 FROM events WHERE source_ip IS NOT NULL GROUP BY source_ip"""
 
 ADDRESS_RULES_SQL = (
-    f"WITH {_features_cte('source_ip')} SELECT source_ip, {_RULES}, {_ANY_RULE} AS rule FROM features"
+    f"WITH {features_cte('source_ip')} SELECT source_ip, {_RULES}, {ANY_RULE} AS rule FROM features"
 )
 
 RULE_VIOLATORS_SQL = (
-    f"WITH {_features_cte('source_ip')} "
-    f"SELECT source_ip, failed_count, invalid_user_count, failed_ratio, {_RULES} FROM features WHERE {_ANY_RULE}"
+    f"WITH {features_cte('source_ip')} "
+    f"SELECT source_ip, failed_count, invalid_user_count, failed_ratio, {_RULES} FROM features WHERE {ANY_RULE}"
 )
 
 ADDRESS_CLASSES_SQL = f"""WITH {EVENTS_CTE}
-SELECT source_ip, {_VALID} AS is_valid, {_INTERNAL_EXPR} AS is_internal
+SELECT source_ip, {_VALID} AS is_valid, {INTERNAL_EXPR} AS is_internal
 FROM (SELECT DISTINCT source_ip FROM events WHERE source_ip IS NOT NULL)"""
 
 MALFORMED_ADDRESSES_SQL = f"""WITH {EVENTS_CTE}
 SELECT source_ip, CAST(count(*) AS BIGINT) AS events FROM events
 WHERE source_ip IS NOT NULL GROUP BY source_ip HAVING NOT {_VALID}"""
 
-SLOW_ATTACKERS_SQL = f"""WITH {_features_cte('source_file, source_ip')},
+SLOW_ATTACKERS_SQL = f"""WITH {features_cte('source_file, source_ip')},
 per_ip AS (
-  SELECT source_ip, CAST(count(DISTINCT source_file) AS BIGINT) AS files, bool_or({_ANY_RULE}) AS fired
+  SELECT source_ip, CAST(count(DISTINCT source_file) AS BIGINT) AS files, bool_or({ANY_RULE}) AS fired
   FROM features GROUP BY source_ip
 ),
 pooled AS (
@@ -139,12 +139,12 @@ SELECT p.source_ip, r.files, CAST(p.f AS BIGINT) AS failed_count, CAST(p.i AS BI
 FROM pooled p JOIN per_ip r USING (source_ip)
 WHERE (p.f >= 8 OR p.i >= 3 OR p.f / CAST(greatest(p.f + p.s + p.i, 1) AS DOUBLE) >= 0.9) AND NOT r.fired"""
 
-RULE_HISTORY_SQL = f"""WITH {_features_cte('source_file, source_ip')},
+RULE_HISTORY_SQL = f"""WITH {features_cte('source_file, source_ip')},
 fired AS (
   SELECT source_ip, source_file,
          TRY_STRPTIME(regexp_extract(source_file, 'auth\\.log-([0-9]{{8}})', 1), '%Y%m%d')::DATE AS week,
          regexp_extract(source_file, '^(.*)/auth\\.log-', 1) AS host_dir
-  FROM features WHERE {_ANY_RULE}
+  FROM features WHERE {ANY_RULE}
 )
 SELECT source_ip, CAST(count(DISTINCT source_file) AS BIGINT) AS files_flagged, min(week) AS first_week,
        max(week) AS last_week, CAST(count(DISTINCT host_dir) AS BIGINT) AS hosts_flagged
@@ -161,7 +161,7 @@ FROM (
 )
 ORDER BY attempts DESC, encode(username) LIMIT 20"""
 
-SCALER_STATS_SQL = f"""WITH {_features_cte('source_ip')},
+SCALER_STATS_SQL = f"""WITH {features_cte('source_ip')},
 stats AS (
   SELECT unnest(['failed_count', 'success_count', 'invalid_user_count', 'unique_users_tried',
                  'attempt_rate', 'failed_ratio']) AS feature,

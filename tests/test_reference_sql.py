@@ -11,6 +11,7 @@ import pytest
 
 from authtrail import jobs
 from authtrail.operators import features_sql as fq
+from authtrail.plans import detect_sql as dq
 from authtrail.plans import ingest_sql as iq
 from authtrail.sources import reputation_sql as rq
 
@@ -48,6 +49,23 @@ CASES = [
     ("feature_scaler_stats", fq.SCALER_STATS_SQL),
     ("reputation_score", rq.RESPONSE_SCORES_SQL),
     ("latest_reputation", rq.NEWEST_RESPONSES_SQL),
+    ("standardize_features", dq.Z_SCORES_SQL),
+    ("reconstruction_error", dq.RECONSTRUCTION_ERRORS_SQL),
+    ("anomaly_score", dq.ANOMALY_SCORES_SQL),
+    ("percentile_cutoff", dq.SCORE_CUTOFFS_SQL),
+    ("anomaly_verdict", dq.ADDRESS_VERDICTS_SQL),
+    ("verdict_breakdown", dq.VERDICT_BRANCHES_SQL),
+    ("annotate_events", dq.ANNOTATED_EVENTS_SQL),
+    ("detect_with_frozen_weights", dq.ANNOTATED_EVENTS_SQL),
+    ("flagged_events", dq.FLAGGED_EVENTS_SQL),
+    ("flagged_ips", dq.FLAGGED_ADDRESSES_SQL),
+    ("flagged_ip_count", dq.FLAGGED_COUNT_SQL),
+    ("incident_summary", dq.INCIDENT_SUMMARY_SQL),
+    ("incident_digest", dq.INCIDENT_DIGEST_SQL),
+    ("anomaly_table", dq.ANOMALY_TABLE_SQL),
+    ("enrich_reputation", dq.ENRICHED_ANOMALIES_SQL),
+    ("anomaly_json_export", dq.ENRICHED_ANOMALIES_SQL),
+    ("detect_with_saved_model", dq.SAVED_MODEL_VERDICTS_SQL),
 ]
 
 
