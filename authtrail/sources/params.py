@@ -78,7 +78,18 @@ def read_model(params: DataFrame, version: str) -> SavedModel:
     mean = np.full(len(FEATURES), np.nan)
     std = np.full(len(FEATURES), np.nan)
     scalars: dict[str, float] = {}
+    seen: dict[tuple, float] = {}
     for r in rows:
+        key = (r.kind, r.layer, r.out_index, r.in_index)
+        if key in seen and seen[key] != r.value:
+            raise ValueError(f"model version {version!r} holds two values for {key}")
+        seen[key] = r.value
+        if r.kind in ("weight", "bias") and (r.layer is None or r.out_index is None):
+            continue  # a row that names no place in the network fills none
+        if r.kind == "weight" and r.in_index is None:
+            continue
+        if r.kind in ("feature_mean", "feature_std") and r.in_index is None:
+            continue
         if r.kind == "weight":
             weights[r.layer][r.out_index, r.in_index] = r.value
         elif r.kind == "bias":

@@ -49,6 +49,11 @@ CASES = [
     ("feature_scaler_stats", fq.SCALER_STATS_SQL),
     ("reputation_score", rq.RESPONSE_SCORES_SQL),
     ("latest_reputation", rq.NEWEST_RESPONSES_SQL),
+]
+
+# Jobs that read a stored model version; the odd folder's versions lack some weights, so these
+# run on the smallest regular folder.
+MODEL_CASES = [
     ("standardize_features", dq.Z_SCORES_SQL),
     ("reconstruction_error", dq.RECONSTRUCTION_ERRORS_SQL),
     ("anomaly_score", dq.ANOMALY_SCORES_SQL),
@@ -83,17 +88,38 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(odd_dir):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("syslog_lines", "ip_reputation", "monitored_hosts", "detector_params"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, name + '.parquet')}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(odd_dir):
+    return _duck(odd_dir)
+
+
+@pytest.fixture(scope="module")
+def duck_small(small_dir):
+    return _duck(small_dir)
+
+
 @pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])
 def test_job_equals_reference_sql(spark, odd_dir, duck, name, sql):
     got = getattr(jobs, name)(spark, odd_dir)
     expected = duck.execute(sql).fetchall()
     assert _rows(got.collect()) == _rows(expected)
+
+
+@pytest.mark.parametrize("name, sql", MODEL_CASES, ids=[c[0] for c in MODEL_CASES])
+def test_model_job_equals_reference_sql(spark, small_dir, duck_small, name, sql):
+    got = getattr(jobs, name)(spark, small_dir)
+    expected = duck_small.execute(sql).fetchall()
+    assert _rows(got.collect()) == _rows(expected)
+
+
+def test_incomplete_model_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError):
+        jobs.reconstruction_error(spark, odd_dir)
