@@ -385,8 +385,8 @@ def flagged_events(
 def flagged_ips(
     spark: SparkSession, data_dir: str, version: str = FROZEN_VERSION, p: float = 60, year: int = DEFAULT.year
 ) -> DataFrame:
-    _, verdicts = _frozen_verdicts(spark, data_dir, version, p, year)
-    return dt.flagged_ips_from_addresses(verdicts)
+    ev, verdicts = _frozen_verdicts(spark, data_dir, version, p, year)
+    return dt.flagged_ips_from_addresses(ev, verdicts)
 
 
 def flagged_ip_count(
@@ -487,8 +487,8 @@ def _incidents(
     spark: SparkSession, data_dir: str, version: str, p: float, year: int
 ) -> tuple[DataFrame, DataFrame]:
     """Per-address verdicts and the anomaly table (first-seen order) of a frozen run."""
-    _, verdicts = _frozen_verdicts(spark, data_dir, version, p, year)
-    return verdicts, rep.anomaly_table(dt.flagged_ips_from_addresses(verdicts), verdicts)
+    ev, verdicts = _frozen_verdicts(spark, data_dir, version, p, year)
+    return verdicts, rep.anomaly_table(dt.flagged_ips_from_addresses(ev, verdicts), verdicts)
 
 
 def anomaly_table(
@@ -601,7 +601,7 @@ def analyze_auth_log(
     addresses = dt.address_table(ev, cfg)
     verdicts = dt.verdicts(dt.fit_and_score(addresses, cfg), p, cfg)
     dt.annotate_events(ev, verdicts, cfg).write.mode("overwrite").parquet(f"{base}/annotated_events")
-    anomalies = rep.anomaly_table(dt.flagged_ips_from_addresses(verdicts), verdicts)
+    anomalies = rep.anomaly_table(dt.flagged_ips_from_addresses(ev, verdicts, cfg), verdicts)
     latest = repu.latest_reputation(_feed(spark, data_dir)) if enrich else None
     enriched = rep.enrich_reputation(anomalies, latest)
     enriched = _store(spark, enriched, "anomalies", f"{base}/anomalies")

@@ -30,7 +30,7 @@ from authtrail.sources.params import Network, SavedModel
 
 VERDICT_COLUMNS = ("anomaly_score", "is_anomaly")
 # Per-address columns carried from the address table through scoring.
-CARRIED = ("is_internal", "rule", "failed_count", "success_count", "invalid_user_count", "first_event")
+CARRIED = ("is_internal", "rule", "failed_count", "success_count", "invalid_user_count")
 
 
 def first_event_key() -> Column:
@@ -47,13 +47,8 @@ def first_event_key() -> Column:
 
 
 def address_table(ev: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Features, internal status, rules and first event of every address, materialized once.
-
-    The first event is a grouped minimum in the same aggregation as the
-    features: every event of an address shares its verdict, so a flagged
-    address's first flagged event is its first event.
-    """
-    feats = ip_features(events_with_ip(ev), extra=[F.min(first_event_key()).alias("first_event")])
+    """Features, internal status and rules of every address, materialized once."""
+    feats = ip_features(events_with_ip(ev))
     rules = rule_columns(cfg)
     table = feats.select(
         "*",
@@ -81,15 +76,14 @@ class Scored:
     table: DataFrame  # source_ip, is_internal, rule, z_*, error, raw_score, anomaly_score
     scaler: Scaler
     network: Network
-    n: int
 
 
 def score(z: DataFrame, scaler: Scaler, net: Network) -> Scored:
     """Reconstruction errors under ``net`` and scores scaled over these addresses."""
     err = reconstruction_error(z, net, z_names(), keep=("source_ip", *CARRIED, *z_names()))
-    err = cut_lineage(err)
-    table = cut_lineage(with_scores(err))
-    return Scored(table, scaler, net, table.count())
+    # Errors are stored once; scores are a projection of them with two constants.
+    table = with_scores(cut_lineage(err))
+    return Scored(table, scaler, net)
 
 
 def fit_and_score(
@@ -180,9 +174,39 @@ def flagged_ips(flagged: DataFrame) -> DataFrame:
     return first_seen_positions(rows)
 
 
-def flagged_ips_from_addresses(verdict: DataFrame) -> DataFrame:
-    """The same rows from a per-address verdict table that carries ``first_event``."""
-    return first_seen_positions(verdict.where(F.col("is_anomaly")).select("source_ip", "first_event", "anomaly_score"))
+def _sized(df: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    """``df`` marked for broadcast when its proven row count is within the bound."""
+    return F.broadcast(df) if df.count() <= cfg.broadcast_max_rows else df
+
+
+def first_events(ev: DataFrame, addresses: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """The first event of each address of ``addresses``, as ``first_event`` (see ``first_event_key``).
+
+    Each address's earliest time is found with a hash aggregation (fixed-width
+    keys); only the events at that time are then compared on host, process,
+    pid, message and line_id, so the one ordered aggregation runs over a
+    handful of rows per address instead of all of its events.
+    """
+    keys = _sized(addresses.select("source_ip"), cfg)
+    mine = ev.join(keys, "source_ip", "left_semi")
+    earliest = mine.groupBy("source_ip").agg(
+        F.min(F.struct(F.col("timestamp").isNull().alias("t_null"), "timestamp")).alias("_e")
+    )
+    at_first = mine.join(_sized(earliest, cfg), "source_ip").where(
+        (F.col("timestamp").isNull() == F.col("_e.t_null")) & F.col("timestamp").eqNullSafe(F.col("_e.timestamp"))
+    )
+    return at_first.groupBy("source_ip").agg(F.min(first_event_key()).alias("first_event"))
+
+
+def flagged_ips_from_addresses(ev: DataFrame, verdict: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """The same rows from the events and a per-address verdict table.
+
+    Every event of an address shares its verdict, so a flagged address's first
+    flagged event is its first event.
+    """
+    flagged = verdict.where(F.col("is_anomaly")).select("source_ip", "anomaly_score")
+    firsts = cut_lineage(first_events(ev, flagged, cfg), "first-events")
+    return first_seen_positions(firsts.join(flagged, "source_ip"))
 
 
 def first_seen_positions(rows: DataFrame) -> DataFrame:

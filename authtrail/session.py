@@ -73,11 +73,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return the stored copy.
 
-    Later jobs read the written copy, so a lost executor costs a re-read, not a
-    recomputation of everything before this point.
+    Later jobs read the written copy, so a lost executor costs a re-read, not
+    a recomputation of everything before this point. Writing a table is one
+    pass over the data, where an RDD checkpoint would compute it twice (once
+    to count, once to save).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
