@@ -174,11 +174,6 @@ def flagged_ips(flagged: DataFrame) -> DataFrame:
     return first_seen_positions(rows)
 
 
-def _sized(df: DataFrame, cfg: DetectorConfig) -> DataFrame:
-    """``df`` marked for broadcast when its proven row count is within the bound."""
-    return F.broadcast(df) if df.count() <= cfg.broadcast_max_rows else df
-
-
 def first_events(ev: DataFrame, addresses: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """The first event of each address of ``addresses``, as ``first_event`` (see ``first_event_key``).
 
@@ -187,12 +182,14 @@ def first_events(ev: DataFrame, addresses: DataFrame, cfg: DetectorConfig = DEFA
     pid, message and line_id, so the one ordered aggregation runs over a
     handful of rows per address instead of all of its events.
     """
-    keys = _sized(addresses.select("source_ip"), cfg)
-    mine = ev.join(keys, "source_ip", "left_semi")
+    keys = addresses.select("source_ip")
+    # One row per address at most, in both tables below: one count bounds them both.
+    small = keys.count() <= cfg.broadcast_max_rows
+    mine = ev.join(F.broadcast(keys) if small else keys, "source_ip", "left_semi")
     earliest = mine.groupBy("source_ip").agg(
         F.min(F.struct(F.col("timestamp").isNull().alias("t_null"), "timestamp")).alias("_e")
     )
-    at_first = mine.join(_sized(earliest, cfg), "source_ip").where(
+    at_first = mine.join(F.broadcast(earliest) if small else earliest, "source_ip").where(
         (F.col("timestamp").isNull() == F.col("_e.t_null")) & F.col("timestamp").eqNullSafe(F.col("_e.timestamp"))
     )
     return at_first.groupBy("source_ip").agg(F.min(first_event_key()).alias("first_event"))
