@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import os
-import sys
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from authtrail.session import prepare  # noqa: E402
-from authtrail.streaming.jobs import LINE_SCHEMA  # noqa: E402
+from authtrail.session import prepare
+from authtrail.streaming.jobs import LINE_SCHEMA
 
 
 @pytest.fixture(scope="session")

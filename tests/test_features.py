@@ -57,7 +57,9 @@ def test_features_match_brute_force(odd_events, keys):
 
 
 def test_hand_checked_profile(spark):
-    h = lambda t: header(day="Feb  2", time=t)
+    def h(t):
+        return header(day="Feb  2", time=t)
+
     values = [
         h("10:00:00") + "Failed password for root from 5.6.7.8 port 1 ssh2",
         h("10:00:30") + "Failed password for admin from 5.6.7.8 port 1 ssh2",
