@@ -20,6 +20,7 @@ from authtrail.config import DEFAULT, FEATURES, DetectorConfig
 from authtrail.functions import syslog as sx
 from authtrail.operators import features as feat
 from authtrail.operators import incremental as inc
+from authtrail.operators import newcomers as nc
 from authtrail.operators import report as rep
 from authtrail.operators import rules as rl
 from authtrail.operators import verdict as vd
@@ -247,6 +248,14 @@ def flagged_ip_history(spark: SparkSession, data_dir: str, year: int = DEFAULT.y
     return rl.flagged_ip_history(ip_features_by_file(spark, data_dir, year))
 
 
+def address_first_seen_alerts(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT.year, cfg: DetectorConfig = DEFAULT
+) -> DataFrame:
+    """Addresses whose every event lies in the newest week's log files, with their first event."""
+    ev = _with_ip(spark, data_dir, year, keep=("source_file", "line_no"))
+    return nc.first_seen_in_newest_week(ev, _lines(spark, data_dir), cfg)
+
+
 # ---------------------------------------------------------------- scaling and model
 
 

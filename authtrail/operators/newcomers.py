@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, DetectorConfig
 from authtrail.functions.ipv4 import is_internal_ipv4
-from authtrail.operators.features import count_columns
+from authtrail.operators.features import count_columns, failed_ratio
 from authtrail.operators.rules import any_rule, file_week
 
 # Stands for "week unknown": a file name without a date never makes an address new.
@@ -62,7 +62,9 @@ def first_seen_in_newest_week(ev: DataFrame, lines: DataFrame, cfg: DetectorConf
         )
     )
     newest = F.broadcast(newest_file_week(lines))
-    found = per_ip.join(newest, "week")
+    found = per_ip.join(newest, "week").withColumn(
+        "failed_ratio", failed_ratio(F.col("failed_count"), F.col("success_count"), F.col("invalid_user_count"))
+    )
     return found.select(
         "source_ip",
         "week",
@@ -72,6 +74,7 @@ def first_seen_in_newest_week(ev: DataFrame, lines: DataFrame, cfg: DetectorConf
         "success_count",
         "invalid_user_count",
         "hosts",
+        "failed_ratio",
         any_rule(cfg).alias("rule_hit"),
         F.col("_first.timestamp").alias("first_timestamp"),
         F.col("_first.line_id").alias("first_line_id"),
