@@ -158,7 +158,7 @@ def similar_groups(
 def _meetings(found: DataFrame) -> DataFrame:
     """Sets that share a rare shingle with another set, each with the most typical set that holds it."""
     # Typical sets have few shingles of their own, so the shared one comes early; the key breaks ties.
-    early = (F.col("place") * 1_000_000 / F.col("n")).cast("long") * 2**40 + F.shiftrightunsigned("key", 24)
+    early = (F.col("place").cast("double") / F.col("n") * 1_000_000).cast("long") * 2**40 + F.shiftrightunsigned("key", 24)
     shared = (
         found.withColumn("early", early)
         .groupBy("shingle")
