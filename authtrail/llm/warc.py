@@ -24,6 +24,8 @@ MAGIC = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 # Equal payloads from this many bytes on are stored once.
 REVISIT_FROM = 1_000
+# Lists of revisits up to this many rows are sent to every task; with longer ones the pages are shuffled.
+BROADCAST_REVISITS = 200_000
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -65,6 +67,10 @@ def write_archives(
         .groupBy("number", "digest")
         .agg(F.max("first_number").cast("string").alias("refers_to"))
     )
+    revisits = cut_lineage(revisits, "revisits")
+    if revisits.limit(BROADCAST_REVISITS + 1).count() <= BROADCAST_REVISITS:
+        # Payloads then stay where they were read.
+        revisits = F.broadcast(revisits)
     known = records.join(revisits, ["number", "digest"], "left")
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
