@@ -82,7 +82,7 @@ class ShingleOrder:
 
 
 def _rare_shingles(order, percent: int):
-    """Rows (shingle, key, n, place) for the shingles by which a set can be found."""
+    """Rows (key, n, rare) with the shingles by which a set can be found, the rarest first."""
 
     def emit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -95,16 +95,7 @@ def _rare_shingles(order, percent: int):
                     needed = -(-percent * len(shingles) // 100)
                     seen[key] = order.value.rarest(shingles, len(shingles) - needed + 1)
                     sizes.append(len(shingles))
-            if seen:
-                counts = [len(s) for s in seen.values()]
-                yield pd.DataFrame(
-                    {
-                        "shingle": np.concatenate(list(seen.values())),
-                        "key": np.repeat(np.array(list(seen), np.int64), counts),
-                        "n": np.repeat(np.array(sizes, np.int32), counts),
-                        "place": np.concatenate([np.arange(c, dtype=np.int32) for c in counts]),
-                    }
-                )
+            yield pd.DataFrame({"key": np.array(list(seen), np.int64), "n": sizes, "rare": list(seen.values())})
 
     return emit
 
@@ -143,9 +134,9 @@ def similar_groups(
     order = spark.sparkContext.broadcast(ShingleOrder(frequent["key"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64)))
     sets = read.where("times = 0").select("id", "key", "n")
     found = cut_lineage(
-        texts.select("text").mapInPandas(_rare_shingles(order, percent), "shingle BIGINT, key BIGINT, n INT, place INT"), "rare-shingles"
+        texts.select("text").mapInPandas(_rare_shingles(order, percent), "key BIGINT, n INT, rare ARRAY<BIGINT>"), "rare-shingles"
     )
-    links = _links(texts, sets, _meetings(found), percent)
+    links = _links(texts, sets, found, percent)
     groups = connected_components(links)
     # Groups of sets become groups of documents, named by their smallest id.
     labelled = sets.where("n > 0").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -157,37 +148,33 @@ def similar_groups(
 
 def _meetings(found: DataFrame) -> DataFrame:
     """Sets that share a rare shingle with another set, each with the most typical set that holds it."""
-    # Typical sets have few shingles of their own, so the shared one comes early; the key breaks ties.
-    early = (F.col("place").cast("double") / F.col("n") * 1_000_000).cast("long") * 2**40 + F.shiftrightunsigned("key", 24)
+    rows = found.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
+    # Typical sets have few shingles of their own, so the shared one comes early; bits of the key break ties.
+    early = (F.col("place").cast("double") / F.col("n") * 1_000).cast("long") * 2**20 + F.col("key").bitwiseAND(F.lit(2**20 - 1))
     shared = (
-        found.withColumn("early", early)
+        rows.withColumn("early", early)
         .groupBy("shingle")
-        .agg(
-            F.min("key").alias("lowest"),
-            F.max("key").alias("highest"),
-            F.min_by("key", "early").alias("typical"),
-            F.min_by("n", "early").alias("typical_n"),
-            F.min_by("place", "early").alias("typical_place"),
-        )
+        .agg(F.min("key").alias("lowest"), F.max("key").alias("highest"), F.min_by("key", "early").alias("typical"))
         .where("lowest < highest")
-        .drop("lowest", "highest")
+        .select("shingle", "typical")
     )
-    return cut_lineage(found.join(shared, "shingle"), "meetings")
+    return cut_lineage(rows.join(shared, "shingle"), "meetings")
 
 
-def _links(texts: DataFrame, sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Links between set keys that join exactly the sets which similar pairs lead to from each other."""
+    meetings = _meetings(found)
+    # A set that shares a good part of its rare shingles with a typical one is compared with it first.
     near = (
         meetings.where("key <> typical")
-        .where(_can_link(F.col("n"), F.col("place"), F.col("typical_n"), F.col("typical_place"), percent))
         .groupBy("key", "typical")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"))
+        .where("shared * 25 >= n")
         .groupBy("key")
         .agg(F.max_by("typical", "shared").alias("typical"))
     )
     near = cut_lineage(near.select(F.col("key").alias("a"), F.col("typical").alias("b")), "typical-pairs")
-    shingles = _stored_sets(texts, sets, meetings.select("key").distinct())
-    first = cut_lineage(_similar(near, shingles, percent), "typical-links")
+    first = cut_lineage(_similar(near, texts, sets, percent), "typical-links")
     # What is linked to a typical set already shares its group; only other pairs are left to compare.
     label = first.select(F.col("a").alias("key"), F.col("b").alias("linked"))
     left = meetings.select("shingle", "key", "n", "place").join(label, "key", "left")
@@ -201,7 +188,28 @@ def _links(texts: DataFrame, sets: DataFrame, meetings: DataFrame, percent: int)
         & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
     )
     pairs = cut_lineage(pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct(), "unsettled-pairs")
-    return first.union(_similar(pairs, shingles, percent))
+    pairs = cut_lineage(_promising(pairs, found, percent), "promising-pairs")
+    return first.union(_similar(pairs, texts, sets, percent))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+
+
+def _promising(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose rare shingles overlap so much that the whole sets can be similar.
+
+    Of two sets, one has its last rare shingle first in the common order. All
+    its rare shingles that the other has are rare ones there too, so the overlap
+    is at most the common rare shingles and the rest of that set.
+    """
+    rare = found.join(_members(pairs), "key", "left_semi").dropDuplicates(["key"])
+    left = rare.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("rare").alias("rare_a"))
+    right = rare.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("rare").alias("rare_b"))
+    rest = F.greatest(F.col("n_a") - F.size("rare_a"), F.col("n_b") - F.size("rare_b"))
+    most = F.size(F.array_intersect("rare_a", "rare_b")) + rest
+    enough = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
 def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -221,8 +229,9 @@ def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFr
     return cut_lineage(found, "wanted-shingles")
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by a full count of their overlap."""
+    shingles = _stored_sets(texts, sets, _members(pairs))
     left = shingles.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
