@@ -27,7 +27,7 @@ from authtrail.session import cut_lineage, ship_package
 SHINGLE_WORDS = 5
 PERCENT = 80
 # A shingle counts as frequent if so many different texts of one batch hold it.
-FREQUENT_IN_BATCH = 4
+FREQUENT_IN_BATCH = 2
 # The most frequent shingles, which are compared last. More would only make candidates fewer.
 FREQUENT_SHINGLES = 500_000
 # Lists of texts up to this length are sent to every task when their shingles are read.
@@ -130,8 +130,8 @@ def similar_groups(
     read = cut_lineage(texts.mapInPandas(_summaries, f"id {id_type}, key BIGINT, n INT, times BIGINT"), "shingle-sets")
     frequent = (
         read.where("times > 0").groupBy("key").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "key").limit(FREQUENT_SHINGLES)
-    ).toPandas()
-    order = spark.sparkContext.broadcast(ShingleOrder(frequent["key"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64)))
+    ).toArrow()
+    order = spark.sparkContext.broadcast(ShingleOrder(*(np.array(frequent[c], np.int64) for c in ("key", "times"))))
     sets = read.where("times = 0").select("id", "key", "n")
     found = cut_lineage(
         texts.select("text").mapInPandas(_rare_shingles(order, percent), "key BIGINT, n INT, rare ARRAY<BIGINT>"), "rare-shingles"
@@ -223,7 +223,7 @@ def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFr
         for part in parts:
             found = [shingle_set(t) for t in part["text"]]
             keys = [set_key(s) if len(s) else 0 for s in found]
-            yield pd.DataFrame({"key": part["key"], "shingles": found})[np.array(keys, np.int64) == part["key"].to_numpy()]
+            yield pd.DataFrame({"key": part["key"], "shingles": pd.Series(found, dtype=object)})[np.array(keys, np.int64) == part["key"].to_numpy()]
 
     found = texts.join(one_each, texts["id"].eqNullSafe(one_each["id"])).select("key", "text").mapInPandas(read, "key BIGINT, shingles ARRAY<BIGINT>")
     return cut_lineage(found, "wanted-shingles")
