@@ -95,7 +95,7 @@ def _rare_shingles(order, percent: int):
                     needed = -(-percent * len(shingles) // 100)
                     seen[key] = order.value.rarest(shingles, len(shingles) - needed + 1)
                     sizes.append(len(shingles))
-            yield pd.DataFrame({"key": np.array(list(seen), np.int64), "n": sizes, "rare": list(seen.values())})
+            yield pd.DataFrame({"key": np.array(list(seen), np.int64), "n": sizes, "rare": pd.Series(list(seen.values()), dtype=object)})
 
     return emit
 
