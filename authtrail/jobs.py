@@ -482,10 +482,12 @@ def _append_version(
     saved_at: datetime | None,
 ) -> DataFrame:
     model = dt.to_saved_model(scored, version, p)
-    first_id = (_params(spark, data_dir).agg(F.max("param_id")).first()[0] or 0) + 1
+    target = table_dir or work_path(spark, "detector-params")
+    # Ids continue from both the given parameters and those stored in the target table.
+    tables = [t for t in (_params(spark, data_dir), prm.stored_versions(spark, target)) if t is not None]
+    first_id = max(t.agg(F.max("param_id")).first()[0] or 0 for t in tables) + 1
     stamp = saved_at or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     rows = prm.model_rows(spark, model, stamp, first_id)
-    target = table_dir or work_path(spark, "detector-params")
     return prm.append_version(rows, target, version)
 
 

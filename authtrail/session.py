@@ -1,8 +1,8 @@
 """Where jobs keep checkpoints and working tables.
 
 On a cluster the shared folder is whatever ``spark.checkpoint.dir`` names; the
-library only reads it. A session without one (a laptop, a test) gets a fresh
-private folder, created once per session.
+library only reads it. Without that setting a cluster uses a folder in the
+warehouse, and a local session (a laptop, a test) a fresh private folder.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="authtrail-ckpt-")
+        # Executors of a cluster share the warehouse, never the driver's temporary folder.
+        local = sc.master.startswith("local") and not sc.master.startswith("local-cluster")
+        shared = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_authtrail_work")
+        configured = tempfile.mkdtemp(prefix="authtrail-ckpt-") if local else shared
         spark.conf.set(_CONF_KEY, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,20 +144,24 @@ def model_rows(
     return spark.createDataFrame(data, PARAM_SCHEMA)
 
 
+def stored_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The parameter table in ``table_dir``; None if nothing has been stored there yet."""
+    try:
+        return spark.read.schema(PARAM_SCHEMA).parquet(table_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append_version(rows: DataFrame, table_dir: str, version: str) -> DataFrame:
-    """Append one version's rows to the parameter table in ``table_dir``.
+    """Append one version's rows to the parameter table in ``table_dir`` and return them as stored.
 
-    A version already present there is not appended again; the stored rows of
-    the version are returned either way.
+    A label names one version for good: using one that is stored already is an error.
     """
     spark = rows.sparkSession
-    try:
-        existing = spark.read.schema(PARAM_SCHEMA).parquet(table_dir)
-        present = not existing.where(F.col("model_version") == version).isEmpty()
-    except Exception as exc:  # a new table: the folder does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        present = False
-    if not present:
-        rows.write.mode("append").parquet(table_dir)
+    existing = stored_versions(spark, table_dir)
+    if existing is not None and not existing.where(F.col("model_version") == version).isEmpty():
+        raise ValueError(f"model version {version!r} is already stored in {table_dir}")
+    rows.write.mode("append").parquet(table_dir)
     return spark.read.schema(PARAM_SCHEMA).parquet(table_dir).where(F.col("model_version") == version)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The part of a reputation response that is used: data.abuseConfidenceScore.
-RESPONSE_SCHEMA = "data struct<abuseConfidenceScore: int>"
+RESPONSE_SCHEMA = "array<struct<data: struct<abuseConfidenceScore: int>>>"
 
 
 def abuse_score(body: str = "body", http_status: str = "http_status"):
     """Abuse score of a response; null unless status 200 and a whole-number score.
 
-    ``from_json`` rejects cut-off or non-JSON text as a whole, and an integer
-    schema rejects quoted or fractional values, so only a real score survives.
+    The body is read as the only element of a list: a parser stops after the
+    first value of a text, and so would accept one with anything behind it. An
+    integer schema rejects quoted or fractional values.
     """
-    parsed = F.from_json(F.col(body), RESPONSE_SCHEMA)
-    return F.when(F.col(http_status) == 200, parsed["data"]["abuseConfidenceScore"]).cast("int")
+    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), RESPONSE_SCHEMA)
+    alone = (F.col(http_status) == 200) & (F.size(parsed) == 1)
+    return F.when(alone, F.get(parsed, F.lit(0))["data"]["abuseConfidenceScore"]).cast("int")
 
 
 def reputation_score(feed: DataFrame) -> DataFrame:
@@ -29,17 +31,18 @@ def latest_reputation(feed: DataFrame) -> DataFrame:
 
     The newest response wins even when it failed. A grouped maximum over a
     struct, reduced map-side, so addresses with many responses cost no more
-    than others.
+    than others. Scores are read before the grouping, which moves no bodies.
     """
-    newest = F.max(F.struct("fetched_at", "fetch_id", "http_status", "body")).alias("r")
+    newest = F.max(F.struct("fetched_at", "fetch_id", "http_status", "abuse_score")).alias("r")
     return (
-        feed.groupBy("source_ip")
+        feed.withColumn("abuse_score", abuse_score())
+        .groupBy("source_ip")
         .agg(newest)
         .select(
             "source_ip",
             F.col("r.fetch_id").alias("fetch_id"),
             F.col("r.fetched_at").alias("fetched_at"),
             F.col("r.http_status").alias("http_status"),
-            abuse_score("r.body", "r.http_status").alias("abuse_score"),
+            F.col("r.abuse_score").alias("abuse_score"),
         )
     )
