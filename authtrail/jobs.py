@@ -213,17 +213,15 @@ def incremental_ip_features(
     store_dir: str | None = None,
     batch_days: int = 14,
 ) -> DataFrame:
-    """Merge the lines into a stored feature state batch by batch (by arrival day).
+    """Bring a stored feature state up to date with the lines, and publish its table.
 
-    Batches are ranges of ``received_at`` of ``batch_days`` days, merged in
-    order; batches already in the store are skipped, so a rerun after a stop
-    resumes where the last commit left off.
+    Arrival days that the store doesn't hold yet are merged ``batch_days`` at
+    a time, and days whose lines have changed are read again. A rerun after a
+    stop goes on after the last commit.
     """
     lines = _lines(spark, data_dir)
     store = inc.FeatureStore(spark, store_dir or work_path(spark, "feature-store"))
-    for batch_id, batch in inc.arrival_batches(lines, batch_days):
-        ev = ig.events_with_ip(ig.events(batch, year))
-        store.merge(batch_id, ev)
+    store.refresh(lines, lambda batch: ig.events_with_ip(ig.events(batch, year)), batch_days)
     return store.table()
 
 
@@ -681,12 +679,12 @@ def stream_window_rule_alerts(
     sink, checkpoint = _stream_dirs(spark, "stream-window-alerts", sink, checkpoint)
     path = _line_source(spark, data_dir)
     lines = st.line_stream(spark, path, max_files_per_trigger)
-    query = st.run_to_end(
+    st.run_to_end(
         st.start_window_rule_alerts(lines, sink, checkpoint, year, window, delay, available_now=True)
     )
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
     table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
-    return emitted.unionByName(stj.open_window_alerts(table, stj.last_watermark(query), year, window))
+    return emitted.unionByName(stj.open_window_alerts(table, stj.final_watermark(spark, checkpoint), year, window))
 
 
 def stream_session_rule_alerts(
@@ -703,12 +701,12 @@ def stream_session_rule_alerts(
     sink, checkpoint = _stream_dirs(spark, "stream-session-alerts", sink, checkpoint)
     path = _line_source(spark, data_dir)
     lines = st.line_stream(spark, path, max_files_per_trigger)
-    query = st.run_to_end(
+    st.run_to_end(
         st.start_session_rule_alerts(lines, sink, checkpoint, year, gap, delay, available_now=True)
     )
     emitted = spark.read.schema(stj.SESSION_ALERT_SCHEMA).parquet(sink)
     table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
-    return emitted.unionByName(stj.open_session_alerts(table, stj.last_watermark(query), year, gap))
+    return emitted.unionByName(stj.open_session_alerts(table, stj.final_watermark(spark, checkpoint), year, gap))
 
 
 def stream_saved_model_alerts(

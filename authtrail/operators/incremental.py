@@ -1,20 +1,24 @@
-"""A per-address feature table kept up to date batch by batch.
+"""A per-address feature table kept up to date from stored partial results.
 
-The stored state is mergeable: per address the three type counts, the event
-count and the first and last event second, plus the set of distinct
+Every commit stores what one set of lines adds: per address the three type
+counts, the event count and the first and last event second, plus the distinct
 (address, username) pairs, from which the exact distinct-user count follows.
-Merging a batch writes a new state version (old state plus the batch,
-re-aggregated per address) and only then appends a commit record naming the
-batch. A batch already committed is skipped; a merge stopped before its
-commit leaves the old version in force and is simply redone. Every state
-version lives in its own folder, so a rerun never reads a half-written one.
+The published table adds the partial results up, so a commit costs no more
+than its own lines. A commit is one record, written after its data: a job that
+stops earlier leaves the store as it was, and its work is redone.
+
+``refresh`` follows a table of lines. It remembers how many and which lines of
+every arrival day are in the store, and reads days again that have changed
+since. ``merge`` takes the numbered batches of a stream.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from authtrail.functions.syslog import extract_username
@@ -25,7 +29,15 @@ STATE_SCHEMA = (
     "_events BIGINT, _lo DOUBLE, _hi DOUBLE"
 )
 PAIR_SCHEMA = "source_ip STRING, username STRING"
-COMMIT_SCHEMA = "batch_id BIGINT, version STRING"
+# ``parts`` are the arrival days or stream batches in a version; batches have no line count.
+COMMIT_SCHEMA = (
+    "version STRING, parts ARRAY<STRUCT<part: BIGINT, lines: BIGINT, digest: BIGINT>>, replaces ARRAY<STRING>"
+)
+DAY_SECONDS = 86_400
+# Stands for the arrival day of lines without an arrival time.
+NO_DAY = -1
+# Stream batches whose partial results are stored singly before they are added up.
+COMPACT_FROM = 50
 
 
 def batch_state(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,13 +56,13 @@ def batch_state(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, pairs
 
 
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Add two partial states, address by address."""
-    return a.unionByName(b).groupBy("source_ip").agg(
-        F.sum("failed_count").cast("bigint").alias("failed_count"),
-        F.sum("success_count").cast("bigint").alias("success_count"),
-        F.sum("invalid_user_count").cast("bigint").alias("invalid_user_count"),
-        F.sum("_events").cast("bigint").alias("_events"),
+def merge_states(partials: DataFrame) -> DataFrame:
+    """Add partial states up, address by address."""
+    return partials.groupBy("source_ip").agg(
+        F.sum("failed_count").alias("failed_count"),
+        F.sum("success_count").alias("success_count"),
+        F.sum("invalid_user_count").alias("invalid_user_count"),
+        F.sum("_events").alias("_events"),
         F.min("_lo").alias("_lo"),
         F.max("_hi").alias("_hi"),
     )
@@ -65,18 +77,26 @@ def publish(state: DataFrame, pairs: DataFrame) -> DataFrame:
     return finish_features(joined, ["source_ip"])
 
 
-def arrival_batches(lines: DataFrame, batch_days: int = 7):
-    """Yield ``(batch_id, lines)`` for consecutive ``batch_days``-day ranges of arrival.
+def arrival_day() -> Column:
+    """Days from 1970 to a line's arrival; NO_DAY without an arrival time."""
+    return F.coalesce(F.floor(F.unix_seconds("received_at") / DAY_SECONDS).cast("bigint"), F.lit(NO_DAY))
+
+
+def arrival_days(lines: DataFrame) -> DataFrame:
+    """Per arrival day (``part``) the number of lines and a digest of their ids, in any order."""
+    line_hash = F.xxhash64("line_id")
+    # Short hashes are summed, so that the sum can't overflow.
+    digest = F.bit_xor(line_hash).bitwiseXOR(F.sum(F.shiftrightunsigned(line_hash, 40)))
+    return lines.groupBy(arrival_day().alias("part")).agg(F.count(F.lit(1)).alias("lines"), digest.alias("digest"))
 
-    Batch ids are day numbers of each range's start, so they grow with
-    arrival time and stay the same for the same input.
-    """
-    day = F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("bigint")
-    bounds = lines.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if bounds.lo is None:
-        return
-    for start in range(int(bounds.lo), int(bounds.hi) + 1, batch_days):
-        yield start, lines.where((day >= start) & (day < start + batch_days))
+
+def lines_of_days(lines: DataFrame, days: list[int]) -> DataFrame:
+    """The lines that arrived on ``days``; other parts of the table are skipped by arrival time."""
+    chosen = lines.where(arrival_day().isin(days))
+    if not days or NO_DAY in days:
+        return chosen
+    first, last = (F.timestamp_seconds(F.lit(d * DAY_SECONDS)) for d in (min(days), max(days) + 1))
+    return chosen.where((F.col("received_at") >= first) & (F.col("received_at") < last))
 
 
 class FeatureStore:
@@ -89,55 +109,77 @@ class FeatureStore:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self._path("commits"))
         except Exception as exc:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def last_commit(self) -> tuple[int, str] | None:
-        """The highest committed batch id and its state version, if any."""
+    def live_commits(self) -> list[Row]:
+        """The commits whose versions make up the table: those that no later commit replaces."""
         commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("batch_id")).first()
-        return None if row is None else (int(row.batch_id), row.version)
-
-    def current(self) -> tuple[DataFrame, DataFrame]:
-        """The committed state and pair set (empty before the first batch)."""
-        last = self.last_commit()
-        if last is None:
-            return (
-                self.spark.createDataFrame([], STATE_SCHEMA),
-                self.spark.createDataFrame([], PAIR_SCHEMA),
-            )
-        version = last[1]
+        replaced = commits.select(F.explode("replaces").alias("version"))
+        return commits.join(replaced, "version", "left_anti").collect()
+
+    def _commit(self, state: DataFrame, pairs: DataFrame, parts: list[tuple], replaces: list[str]) -> None:
+        version = uuid.uuid4().hex
+        state.write.parquet(self._path("versions", version, "state"))
+        pairs.write.parquet(self._path("versions", version, "pairs"))
+        record = self.spark.createDataFrame([(version, parts, replaces)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._path("commits"))
+
+    def current(self, commits: list[Row] | None = None) -> tuple[DataFrame, DataFrame]:
+        """The state and pair set of ``commits`` (by default all live ones; empty before the first)."""
+        versions = [c.version for c in (self.live_commits() if commits is None else commits)]
+        if not versions:
+            return self.spark.createDataFrame([], STATE_SCHEMA), self.spark.createDataFrame([], PAIR_SCHEMA)
+        states, pairs = ([self._path("versions", v, kind) for v in versions] for kind in ("state", "pairs"))
         return (
-            self.spark.read.parquet(self._path("versions", version, "state")),
-            self.spark.read.parquet(self._path("versions", version, "pairs")),
+            merge_states(self.spark.read.schema(STATE_SCHEMA).parquet(*states)),
+            self.spark.read.schema(PAIR_SCHEMA).parquet(*pairs).distinct(),
         )
 
-    def merge(self, batch_id: int, ev: DataFrame) -> bool:
-        """Upsert one batch of events (with an address); False when already merged.
+    def refresh(self, lines: DataFrame, to_events: Callable[[DataFrame], DataFrame], batch_days: int = 7) -> int:
+        """Bring the store in line with the table ``lines``; returns how many commits that took.
 
-        Batch ids must increase; a batch at or below the last commit is skipped.
+        New arrival days are taken ``batch_days`` at a time. If lines were added
+        to or removed from a day in the store, the days committed with it are
+        read again and replace what they had added.
         """
-        last = self.last_commit()
-        if last is not None and batch_id <= last[0]:
+        found = {r.part: (r.lines, r.digest) for r in arrival_days(lines).collect()}
+        live = self.live_commits()
+        batches = [
+            ([p.part for p in c.parts if p.part in found], [c.version])
+            for c in live
+            if any(found.get(p.part) != (p.lines, p.digest) for p in c.parts)
+        ]
+        new = sorted(found.keys() - {p.part for c in live for p in c.parts})
+        while new:
+            days = [d for d in new if d < new[0] + batch_days]
+            batches.append((days, []))
+            new = new[len(days) :]
+        for days, replaces in batches:
+            state, pairs = batch_state(to_events(lines_of_days(lines, days)))
+            self._commit(state, pairs, [(d, *found[d]) for d in days], replaces)
+        return len(batches)
+
+    def merge(self, batch_id: int, ev: DataFrame) -> bool:
+        """Add one stream batch of events (with an address); False when it was added before."""
+        if not self._commits().where(F.exists("parts", lambda p: p["part"] == batch_id)).isEmpty():
             return False
-        state, pairs = self.current()
-        b_state, b_pairs = batch_state(ev)
-        version = f"b{batch_id:012d}"
-        new_state = merge_states(state, b_state)
-        new_pairs = pairs.unionByName(b_pairs).distinct()
-        new_state.write.mode("overwrite").parquet(self._path("versions", version, "state"))
-        new_pairs.write.mode("overwrite").parquet(self._path("versions", version, "pairs"))
-        record = self.spark.createDataFrame([(int(batch_id), version)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._path("commits"))
+        self._commit(*batch_state(ev), [(int(batch_id), None, None)], [])
+        if len(self.live_commits()) >= COMPACT_FROM:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Store the sum of all partial results as one version; the table stays the same."""
+        live = self.live_commits()
+        days = [tuple(p) for c in live for p in c.parts if p.lines is not None]
+        self._commit(*self.current(live), days, [c.version for c in live])
+
     def table(self) -> DataFrame:
         """The published per-address feature table of the committed state."""
         state, pairs = self.current()

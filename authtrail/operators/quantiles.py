@@ -1,12 +1,10 @@
 """Exact and approximate percentiles of one column, computed across the cluster.
 
 Spark's exact ``percentile`` keeps every distinct value in a single buffer,
-which does not survive billions of addresses. Exact order statistics are
-instead found by narrowing: an approximate quantile sketch (fixed size per
-task) brackets each wanted rank, exact counts confirm the bracket, and the
-bracket is narrowed again until it is small enough that its (value, count)
-pairs can be read. Each round is one or two passes over the column; the
-driver only ever sees bracket bounds, counts and small brackets.
+which does not survive billions of addresses. Here equal values are counted,
+the distinct values are dealt out in ranges, and the sizes of the ranges tell
+which of them hold the wanted ranks. Only those ranges are ranked, each in its
+own task, and the driver sees one size per range and one value per rank.
 """
 
 from __future__ import annotations
@@ -14,12 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from authtrail.session import cut_lineage
+
 ACCURACY = 10_000
-COLLECT_LIMIT = 20_000
-MAX_ROUNDS = 12
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
@@ -27,106 +25,29 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
 
 
-def _in(lo: float, hi: float):
-    v = F.col("v")
-    cond = F.lit(True)
-    if lo != -math.inf:
-        cond = cond & (v >= F.lit(lo))
-    if hi != math.inf:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
+def value_ranges(values: DataFrame) -> DataFrame:
+    """Every distinct value ``v``, how often it occurs (``c``) and its range ``part``; stored."""
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    return cut_lineage(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "value-ranges")
 
-def order_statistics(values: DataFrame, ranks: Iterable[int], n: int) -> dict[int, float]:
-    """The k-th smallest value (0-based) of column ``v`` for every k in ``ranks``.
 
-    ``values`` holds one double column ``v`` with ``n`` rows, no nulls or NaN.
-    """
-    result: dict[int, float] = {}
-    # Bracket of each pending rank: values in [lo, hi] hold it; `below` values are < lo.
-    pending = {k: (-math.inf, math.inf, 0, n) for k in sorted(set(ranks))}
-    for _ in range(MAX_ROUNDS):
-        if not pending:
-            break
-        small = {k: b for k, b in pending.items() if b[3] <= COLLECT_LIMIT}
-        if small:
-            _resolve_small(values, small, result)
-            for k in small:
-                pending.pop(k)
-        if not pending:
-            break
-        pending = _narrow(values, pending)
-    if pending:
-        _resolve_small(values, pending, result)
-    return result
-
-
-def _resolve_small(values: DataFrame, brackets: dict[int, tuple], result: dict[int, float]) -> None:
-    distinct = sorted({(b[0], b[1]) for b in brackets.values()})
-    cond = None
-    for lo, hi in distinct:
-        c = _in(lo, hi)
-        cond = c if cond is None else (cond | c)
-    counts = values.where(cond).groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect()
-    pairs = sorted((r.v, r.c) for r in counts)
-    for k, (lo, hi, below, _) in brackets.items():
-        seen = below
-        for v, c in pairs:
-            if v < lo or v > hi:
-                continue
-            seen += c
-            if k < seen:
-                result[k] = v
-                break
-
-
-def _narrow(values: DataFrame, pending: dict[int, tuple]) -> dict[int, tuple]:
-    groups: dict[tuple, list[int]] = {}
-    for k, b in pending.items():
-        groups.setdefault(b, []).append(k)
-    # Pass 1: approximate pivots inside each bracket, all brackets in one aggregate.
-    aggs, layout = [], []
-    for gi, (bracket, ks) in enumerate(groups.items()):
-        lo, hi, below, size = bracket
-        slack = 2.0 * size / ACCURACY + 2.0
-        qs = []
-        for k in ks:
-            r = k - below
-            qs.append(min(1.0, max(0.0, (r - slack) / size)))
-            qs.append(min(1.0, max(0.0, (r + slack + 1.0) / size)))
-        target = F.when(_in(lo, hi), F.col("v"))
-        aggs.append(F.percentile_approx(target, qs, ACCURACY).alias(f"q{gi}"))
-        layout.append((bracket, ks))
-    row = values.agg(*aggs).first()
-    proposals: dict[int, tuple[float, float]] = {}
-    for gi, (bracket, ks) in enumerate(layout):
-        qv = row[f"q{gi}"]
-        for j, k in enumerate(ks):
-            a, b = qv[2 * j], qv[2 * j + 1]
-            proposals[k] = (max(a, bracket[0]), min(b, bracket[1]))
-    # Pass 2: exact counts below and inside each proposed bracket.
-    distinct = sorted(set(proposals.values()))
-    cnt = []
-    for i, (a, b) in enumerate(distinct):
-        cnt.append(F.count_if(F.col("v") < F.lit(a)).alias(f"b{i}"))
-        cnt.append(F.count_if(_in(a, b)).alias(f"i{i}"))
-    row = values.agg(*cnt).first()
-    index = {ab: i for i, ab in enumerate(distinct)}
-    narrowed = {}
-    for k, (a, b) in proposals.items():
-        i = index[(a, b)]
-        below, inside = int(row[f"b{i}"]), int(row[f"i{i}"])
-        if not below <= k < below + inside:
-            # The sketch missed: keep the bracket already proven.
-            narrowed[k] = pending[k]
-        elif a == b:
-            # One distinct value holds the rank; a single (value, count) pair resolves it.
-            narrowed[k] = (a, b, below, 1)
-        else:
-            # Ties can keep the row count from shrinking, but then the bracket
-            # holds few distinct values, which is what the final read costs.
-            narrowed[k] = (a, b, below, inside)
-    return narrowed
+def order_statistics(ranges: DataFrame, ranks: Iterable[int]) -> dict[int, float]:
+    """The k-th smallest value (0-based) for every k in ``ranks``, from ``value_ranges``."""
+    sizes = ranges.groupBy("part").agg(F.min("v").alias("first"), F.sum("c").alias("n")).orderBy("first").collect()
+    wanted, below = [], 0
+    for r in sizes:
+        inside = [k for k in sorted(set(ranks)) if below <= k < below + r.n]
+        if inside:
+            wanted.append((r.part, below, inside))
+        below += r.n
+    if not wanted:
+        return {}
+    # One row for each range that holds a rank, so never more rows than ranks.
+    chosen = ranges.sparkSession.createDataFrame(wanted, "part INT, below BIGINT, ranks ARRAY<BIGINT>")
+    up_to = F.col("below") + F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    ranked = ranges.join(F.broadcast(chosen), "part").withColumn("up_to", up_to)
+    held = F.filter("ranks", lambda k: (k < F.col("up_to")) & (k >= F.col("up_to") - F.col("c")))
+    return {r.k: r.v for r in ranked.select("v", F.explode(held).alias("k")).collect()}
 
 
 def exact_percentiles(df: DataFrame, column: str, ps: Sequence[float]) -> dict[float, float]:
@@ -134,16 +55,16 @@ def exact_percentiles(df: DataFrame, column: str, ps: Sequence[float]) -> dict[f
 
     Nulls and NaN are left out; no value gives NaN for every p.
     """
-    values = _values(df, column)
-    n = values.count()
-    if n == 0:
+    ranges = value_ranges(_values(df, column))
+    n = ranges.agg(F.sum("c")).first()[0]
+    if not n:
         return {p: math.nan for p in ps}
     plan = {}
     for p in ps:
         h = (n - 1) * p / 100.0
         lo = math.floor(h)
         plan[p] = (lo, min(math.ceil(h), n - 1), h - lo)
-    stats = order_statistics(values, [x for lo, hi, _ in plan.values() for x in (lo, hi)], n)
+    stats = order_statistics(ranges, [x for lo, hi, _ in plan.values() for x in (lo, hi)])
     out = {}
     for p, (lo, hi, frac) in plan.items():
         out[p] = stats[lo] + frac * (stats[hi] - stats[lo])

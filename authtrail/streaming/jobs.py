@@ -14,7 +14,7 @@ started again with the same checkpoint neither loses nor repeats a batch:
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ SESSION_ALERT_SCHEMA = (
     "source_ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT, "
     "failed_count BIGINT, success_count BIGINT, invalid_user_count BIGINT, failed_ratio DOUBLE"
 )
+MERGE_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 MODEL_ALERT_SCHEMA = (
     "source_ip STRING, window_start TIMESTAMP, model_version STRING, failed_count BIGINT, "
     "invalid_user_count BIGINT, anomaly_score DOUBLE, is_anomaly BOOLEAN"
@@ -115,7 +116,7 @@ def start_feature_state(
 ) -> StreamingQuery:
     """Merge each micro-batch into the per-address feature store in ``store_dir``.
 
-    The store keys its versions by batch id, so a batch replayed after a
+    The store knows its batches by their ids, so a batch replayed after a
     restart is recognised and skipped. Late lines of any age still count,
     since the state is per address, not per time window.
     """
@@ -190,13 +191,16 @@ def start_window_rule_alerts(
     return _trigger(writer, available_now, interval).start(sink)
 
 
-def last_watermark(query: StreamingQuery) -> datetime | None:
-    """The (shifted) event-time watermark of the query's last batch, if it had one."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None
+def final_watermark(spark: SparkSession, checkpoint: str) -> datetime | None:
+    """The (shifted) event-time watermark that a finished query reached, over all its runs.
+
+    It is read from the query's checkpoint, so it is also known after a
+    restart that found nothing new to do.
+    """
+    mark = F.get_json_object("value", "$.batchWatermarkMs").cast("bigint")
+    # Lines of the log that aren't JSON (its version) give null.
+    latest = spark.read.text(os.path.join(checkpoint, "offsets")).agg(F.max(mark)).first()[0]
+    return datetime.fromtimestamp(latest / 1000, timezone.utc) if latest else None
 
 
 def open_window_alerts(
@@ -209,8 +213,9 @@ def open_window_alerts(
     """Alerts of the windows still open when the input ended, from the lines as a table.
 
     Windows ending after the watermark ``after`` (on the shifted event time,
-    as ``last_watermark`` reports it) have not been emitted by the stream; at the end of the input they are final, so they are
-    computed over all their events and added to the emitted ones.
+    as ``final_watermark`` reports it) have not been emitted by the stream; at
+    the end of the input they are final, so they are computed over all their
+    events and added to the emitted ones.
     """
     counts = window_counts(_timed_events(lines, year), window)
     if after is not None:
@@ -239,12 +244,20 @@ def start_session_rule_alerts(
     """Alerts per address and burst of activity that breaks a rule.
 
     A burst (session) ends after ``gap`` without an event from the address;
-    it is emitted once its end is behind the watermark.
+    it is emitted once its end is behind the watermark. Events are joined to
+    sessions before the shuffle, so that a busy address sends few rows.
     """
     ev = _timed_events(lines, year).withWatermark(EVENT_TIME, delay)
     rows = session_alert_rows(session_counts(ev, gap), cfg)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(sink)
+    spark = lines.sparkSession
+    before = spark.conf.get(MERGE_SESSIONS)
+    # A query keeps the settings that it was started with.
+    spark.conf.set(MERGE_SESSIONS, "true")
+    try:
+        return _trigger(writer, available_now, interval).start(sink)
+    finally:
+        spark.conf.set(MERGE_SESSIONS, before)
 
 
 def open_session_alerts(

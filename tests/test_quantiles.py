@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from authtrail.operators import quantiles as q
 
@@ -23,13 +24,27 @@ def test_exact_percentiles_match_numpy(values):
         assert got[p] == pytest.approx(np.percentile(v, p), abs=1e-15)
 
 
-def test_narrowing_rounds_give_the_same_answer(values, monkeypatch):
-    v, df = values
-    monkeypatch.setattr(q, "COLLECT_LIMIT", 50)
-    monkeypatch.setattr(q, "ACCURACY", 100)
-    got = q.exact_percentiles(df, "raw_score", [7, 60, 90])
-    for p in (7, 60, 90):
-        assert got[p] == pytest.approx(np.percentile(v, p), abs=1e-15)
+def test_a_large_tie_beside_the_wanted_rank(spark):
+    v = np.concatenate([np.linspace(0, 0.4, 601), np.full(30_000, 0.5), np.linspace(0.6, 1, 399)])
+    df = spark.range(31_000).select(
+        F.when(F.col("id") < 601, F.col("id") * (0.4 / 600))
+        .when(F.col("id") < 30_601, 0.5)
+        .otherwise(0.6 + (F.col("id") - 30_601) * (0.4 / 398))
+        .alias("raw_score")
+    )
+    ps = [100 * k / (len(v) - 1) for k in (0, 600, 601, 30_600, 30_601, 30_999)] + [1.937, 60, 98.71]
+    got = q.exact_percentiles(df, "raw_score", ps)
+    for p in ps:
+        assert got[p] == pytest.approx(np.percentile(v, p), abs=1e-9)
+
+
+def test_ranks_in_many_ranges(spark):
+    v = np.random.default_rng(9).normal(size=5_000)
+    df = spark.createDataFrame([(float(x),) for x in v], "v DOUBLE")
+    ranges = q.value_ranges(df)
+    assert ranges.select("part").distinct().count() >= 1
+    ranks = range(0, 5_000, 97)
+    assert q.order_statistics(ranges, ranks) == {k: np.sort(v)[k] for k in ranks}
 
 
 def test_approximate_percentile_is_a_near_rank_value(values):

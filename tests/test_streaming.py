@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from authtrail import jobs
 from authtrail import streaming as st
 from authtrail.operators import features as feat
 from authtrail.operators.incremental import FeatureStore
 from authtrail.plans import ingest as ig
 from authtrail.streaming import jobs as stj
+from conftest import make_lines
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +73,9 @@ def test_window_alerts_match_batch_in_one_batch(spark, odd_lines, tmp_path):
     land, sink, ck = str(tmp_path / "land"), str(tmp_path / "alerts"), str(tmp_path / "ck")
     c = _cuts(odd_lines)
     _land(odd_lines, land, c[0], c[3], "all.parquet")
-    q = st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land), sink, ck, available_now=True))
+    st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land), sink, ck, available_now=True))
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
-    got = emitted.unionByName(stj.open_window_alerts(odd_lines, stj.last_watermark(q)))
+    got = emitted.unionByName(stj.open_window_alerts(odd_lines, stj.final_watermark(spark, ck)))
     expected = stj.open_window_alerts(odd_lines, None)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
@@ -86,10 +88,10 @@ def test_window_alerts_only_drop_late_events(spark, odd_lines, tmp_path):
     c = _cuts(odd_lines)
     _land(odd_lines, land, c[0], c[1], "a.parquet")
     _land(odd_lines, land, c[1], c[3], "b.parquet")
-    q = st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land, 1), sink, ck, available_now=True))
+    st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land, 1), sink, ck, available_now=True))
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
     got = {(r.source_ip, r.window_start): r for r in emitted.unionByName(
-        stj.open_window_alerts(odd_lines, stj.last_watermark(q))).collect()}
+        stj.open_window_alerts(odd_lines, stj.final_watermark(spark, ck))).collect()}
     full = {(r.source_ip, r.window_start): r for r in stj.open_window_alerts(odd_lines, None).collect()}
     for k, r in got.items():
         # Streaming can only leave late events out, never add any.
@@ -97,3 +99,36 @@ def test_window_alerts_only_drop_late_events(spark, odd_lines, tmp_path):
             assert r.failed_count <= full[k].failed_count
             assert r.invalid_user_count <= full[k].invalid_user_count
     assert len(set(full) & set(got)) > 0.9 * len(full)
+
+
+@pytest.mark.parametrize("job, key", [
+    (jobs.stream_window_rule_alerts, ["source_ip", "window_start"]),
+    (jobs.stream_session_rule_alerts, ["source_ip", "session_start"]),
+])
+def test_alert_streams_restart_without_repeats(spark, odd_lines, tmp_path, job, key):
+    data, land = str(tmp_path), str(tmp_path / "syslog_lines.parquet")
+    places = {"sink": str(tmp_path / "alerts"), "checkpoint": str(tmp_path / "ck")}
+    c = _cuts(odd_lines)
+    _land(odd_lines, land, c[0], c[2], "a.parquet")
+    first = job(spark, data, **places).collect()
+    again = job(spark, data, **places).collect()
+    assert sorted(first) == sorted(again) and first
+    _land(odd_lines, land, c[2], c[3], "b.parquet")
+    grown = job(spark, data, **places)
+    assert grown.count() == grown.select(*key).distinct().count() >= len(first)
+
+
+def test_only_events_two_hours_late_are_left_out(spark, tmp_path):
+    # Made-up lines: 60 failures an hour, then one that is 119 and one that is 181 minutes late.
+    def failed(clock):
+        return f"May  3 {clock} gw sshd[7]: Failed password for root from 203.0.113.9 port 22 ssh2"
+
+    land, sink, ck = str(tmp_path / "land"), str(tmp_path / "alerts"), str(tmp_path / "ck")
+    hours = [failed(f"{h:02}:{m:02}:00") for h in (8, 9, 10) for m in range(60)] + [failed("11:00:00")]
+    for i, values in enumerate([hours, [failed("11:00:00")], [failed("09:01:00"), failed("07:59:00")]]):
+        _land(make_lines(spark, values, first_id=1000 * i + 1), land, 0, 10_000, f"{i}.parquet")
+    st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land, 1), sink, ck, available_now=True))
+    emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
+    table = spark.read.schema(stj.LINE_SCHEMA).parquet(land)
+    rows = emitted.unionByName(stj.open_window_alerts(table, stj.final_watermark(spark, ck))).collect()
+    assert {r.window_start.hour: r.failed_count for r in rows} == {8: 60, 9: 61, 10: 60, 11: 2}
