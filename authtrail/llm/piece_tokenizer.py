@@ -28,9 +28,10 @@ NORMAL, BYTE = 1, 6
 # A run of spaces with the characters after it, or a line break.
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 # Encoded units that a worker process remembers before it starts anew (about 200 bytes each).
-REMEMBERED = 800_000
-# Texts encoded at once.
-BLOCK = 2_000
+REMEMBERED = 300_000
+# Texts whose units are looked up at once, and new units that are merged at once; both bound a worker's memory.
+BLOCK = 200
+NEW_UNITS = 20_000
 
 
 # Size of the table of pair hashes.
@@ -262,7 +263,9 @@ class TextEncoder:
         # Encoding puts a space in front, and takes the character it writes for a space as one.
         units = [_UNITS.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         new = list(set().union(*units).difference(self.known))
-        self.known.update(zip(new, self.model.encode_units(new)))
+        for start in range(0, len(new), NEW_UNITS):
+            part = new[start : start + NEW_UNITS]
+            self.known.update(zip(part, self.model.encode_units(part)))
         end = np.int32(self.model.end_id).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)) + end, np.int32) for own in units]
 
