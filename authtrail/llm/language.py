@@ -129,12 +129,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     rows = sorted((r.lang, bytes(r.counts)) for r in sample.where("counts is not null").collect())
     counts = np.stack([np.frombuffer(c, np.uint16) for _, c in rows]).astype(np.float32) if rows else np.empty((0, BUCKETS))
     langs = np.array([lang for lang, _ in rows], dtype=object)
-    idf = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = unit_rows(np.log1p(counts) * idf)
+    idf = (np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
+    classes = length_class(counts)
+    del rows
+    # The counts become unit vectors in place, since the driver holds the whole sample.
+    vectors = np.log1p(counts, out=counts)
+    vectors *= idf
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
     groups = [(lang, cluster(vectors[langs == lang], CENTROIDS)) for lang in sorted(set(langs))]
     centroids = np.concatenate([c for _, c in groups]) if groups else np.empty((0, BUCKETS))
     names = [lang for lang, c in groups for _ in c]
-    return LanguageModel(centroids.astype(np.float32), names, idf, _least_cosines(vectors @ centroids.T, length_class(counts)))
+    return LanguageModel(centroids.astype(np.float32), names, idf, _least_cosines(vectors @ centroids.T, classes))
 
 
 def _least_cosines(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
