@@ -15,6 +15,8 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+# Whether Spark deletes the shuffle files of a query as soon as the query has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Applications whose Python workers have been sent this package.
 _SHIPPED: set[str] = set()
 
@@ -76,6 +78,22 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored copy.
+
+    Shuffle files behind the table go once it is written, since nothing reads
+    them again.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return the stored copy.
 
@@ -84,7 +102,30 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     pass over the data, where an RDD checkpoint would compute it twice (once
     to count, once to save).
     """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return _store(df, work_path(df.sparkSession, name))
+
+
+class WorkTables:
+    """Stored intermediate tables that are deleted when their ``with`` block ends.
+
+    For tables that no result of the block reads: a result is stored with
+    ``cut_lineage``, or with the tables of an outer block, before this one ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> "WorkTables":
+        return self
+
+    def store(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        path = work_path(self._spark, name)
+        self._paths.append(path)
+        return _store(df, path)
+
+    def __exit__(self, *_) -> None:
+        conf = self._spark._jsc.hadoopConfiguration()
+        while self._paths:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop())
+            path.getFileSystem(conf).delete(path, True)
