@@ -11,13 +11,14 @@ directory (``spark.checkpoint.dir``), which on a cluster is shared storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, FEATURES, DetectorConfig
 from authtrail.functions import syslog as sx
+from authtrail.operators import attacks as atk
 from authtrail.operators import features as feat
 from authtrail.operators import incremental as inc
 from authtrail.operators import newcomers as nc
@@ -25,8 +26,7 @@ from authtrail.operators import report as rep
 from authtrail.operators import rules as rl
 from authtrail.operators import verdict as vd
 from authtrail.operators.quantiles import approx_percentiles, exact_percentiles
-from authtrail.operators.scaling import fit_scaler, scaler_table, standardize, z_names
-from authtrail.operators.training import train_autoencoder
+from authtrail.operators.scaling import fit_scaler, scaler_table, standardize
 from authtrail.plans import detect as dt
 from authtrail.plans import ingest as ig
 from authtrail.session import cut_lineage, prepare, work_path
@@ -44,9 +44,10 @@ VERDICT_PERCENTILES = (60, 90)
 # ---------------------------------------------------------------- inputs
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str | None, log_paths: str | Sequence[str] | None = None) -> DataFrame:
+    """The line table of the data folder, or the lines of text files where ``log_paths`` names some."""
     prepare(spark)
-    return src.read_syslog_lines(spark, data_dir)
+    return src.read_syslog_lines(spark, data_dir) if log_paths is None else src.read_text_lines(spark, log_paths)
 
 
 def _events(spark: SparkSession, data_dir: str, year: int, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -57,6 +58,19 @@ def _params(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.read_table(spark, data_dir, "detector_params")
 
 
+def _model(spark: SparkSession, data_dir: str, version: str | prm.SavedModel) -> prm.SavedModel:
+    """A model as given, or the version with that label in the data folder's parameter table."""
+    return version if isinstance(version, prm.SavedModel) else prm.read_model(_params(spark, data_dir), version)
+
+
+def load_detector_model(spark: SparkSession, table_dir: str, version: str) -> prm.SavedModel:
+    """A version saved in ``table_dir``; every job that takes a version label takes it too."""
+    stored = prm.stored_versions(spark, table_dir)
+    if stored is None:
+        raise ValueError(f"no model version is stored in {table_dir}")
+    return prm.read_model(stored, version)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.read_table(spark, data_dir, "ip_reputation")
 
@@ -71,15 +85,14 @@ def _store(spark: SparkSession, df: DataFrame, name: str, output: str | None) ->
 # ---------------------------------------------------------------- ingest
 
 
-def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collected line, whitespace-stripped, blank and repeated ones included."""
-    return src.read_log_lines(_lines(spark, data_dir))
-
+def read_log_lines(
+    spark: SparkSession, data_dir: str | None = None, log_paths: str | Sequence[str] | None = None
+) -> DataFrame:
+    """Every collected line, whitespace-stripped, blank and repeated ones included.
 
-def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The same rows from plain or gzip text files, or folders of them."""
-    prepare(spark)
-    return src.read_log_lines(src.read_text_lines(spark, paths))
+    ``log_paths`` reads plain or gzip text files, or folders of them, instead of the line table.
+    """
+    return src.read_log_lines(_lines(spark, data_dir, log_paths))
 
 
 def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +128,14 @@ def normalize_events(spark: SparkSession, data_dir: str, year: int = DEFAULT.yea
 
 
 def ingest_events_table(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT.year, output: str | None = None
+    spark: SparkSession,
+    data_dir: str | None = None,
+    year: int = DEFAULT.year,
+    output: str | None = None,
+    log_paths: str | Sequence[str] | None = None,
 ) -> DataFrame:
-    """Raw lines to a stored events table; fails when no line parses."""
-    return ig.ingest_events_table(_lines(spark, data_dir), output or work_path(spark, "events"), year)
+    """Raw lines (or text files) to a stored events table; fails when no line parses."""
+    return ig.ingest_events_table(_lines(spark, data_dir, log_paths), output or work_path(spark, "events"), year)
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,9 +254,7 @@ def rule_violators(spark: SparkSession, data_dir: str, year: int = DEFAULT.year)
 
 
 def cross_file_slow_attackers(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) -> DataFrame:
-    return rl.cross_file_slow_attackers(
-        ip_features(spark, data_dir, year), ip_features_by_file(spark, data_dir, year)
-    )
+    return rl.cross_file_slow_attackers(ip_features_by_file(spark, data_dir, year))
 
 
 def flagged_ip_history(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) -> DataFrame:
@@ -254,6 +269,25 @@ def address_first_seen_alerts(
     return nc.first_seen_in_newest_week(ev, _lines(spark, data_dir), cfg)
 
 
+def _first_deliveries(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Events of the lines without repeated deliveries."""
+    return ig.events(src.dedupe_redelivered_lines(_lines(spark, data_dir)), year)
+
+
+def distributed_account_attacks(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT.year, min_failed: int = DEFAULT.min_failed
+) -> DataFrame:
+    """Accounts attacked on one day by many addresses that each stay below the failed-login rule."""
+    return atk.distributed_account_attacks(_first_deliveries(spark, data_dir, year), min_failed)
+
+
+def logins_after_failures(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT.year, min_failed: int = DEFAULT.min_failed
+) -> DataFrame:
+    """Likely break-ins: successful logins that end a long run of failed ones from the same address."""
+    return atk.logins_after_failures(_first_deliveries(spark, data_dir, year), min_failed)
+
+
 # ---------------------------------------------------------------- scaling and model
 
 
@@ -262,7 +296,7 @@ def feature_scaler_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT
 
 
 def standardize_features(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) -> DataFrame:
-    f = ip_features(spark, data_dir, year)
+    f = cut_lineage(ip_features(spark, data_dir, year), "features")
     return standardize(f, fit_scaler(f))
 
 
@@ -280,7 +314,7 @@ def _frozen_scores(
     cutoff come from the current addresses.
     """
     ev, addresses = _addresses(spark, data_dir, year, cfg)
-    net = prm.read_model(_params(spark, data_dir), version).network
+    net = _model(spark, data_dir, version).network
     return ev, addresses, dt.fit_and_score(addresses, cfg, network=net)
 
 
@@ -291,7 +325,7 @@ def train_autoencoder_job(
     ev, addresses = _addresses(spark, data_dir, year, cfg)
     scaler = fit_scaler(addresses)
     z = dt.standardized(addresses, scaler, cfg)
-    result = train_autoencoder(z, z_names(), cfg)
+    result = dt.train(z, cfg)
     rows = [(i + 1, float(loss), int(result.rows)) for i, loss in enumerate(result.losses)]
     return spark.createDataFrame(rows, "step INT, loss DOUBLE, rows BIGINT")
 
@@ -410,10 +444,14 @@ def detect_anomalies(
     year: int = DEFAULT.year,
     cfg: DetectorConfig = DEFAULT,
     output: str | None = None,
+    verdict_output: str | None = None,
 ) -> DataFrame:
-    """Train a fresh model, judge every address and store the annotated events."""
+    """Train a fresh model, judge every address and store the annotated events.
+
+    ``output`` is the folder of the annotated events, ``verdict_output`` that of the per-address verdicts.
+    """
     ev, addresses = _addresses(spark, data_dir, year, cfg)
-    verdicts = dt.verdicts(dt.fit_and_score(addresses, cfg), p, cfg)
+    verdicts = dt.verdicts(dt.fit_and_score(addresses, cfg), p, cfg, output=verdict_output)
     return _store(spark, dt.annotate_events(ev, verdicts, cfg), "annotated-events", output)
 
 
@@ -421,8 +459,65 @@ def detect_with_saved_model(
     spark: SparkSession, data_dir: str, version: str = SAVED_VERSION, year: int = DEFAULT.year
 ) -> DataFrame:
     _, addresses = _addresses(spark, data_dir, year, DEFAULT)
-    model = prm.read_model(_params(spark, data_dir), version)
-    return dt.saved_model_verdicts(addresses, model)
+    verdicts = dt.saved_model_verdicts(addresses, _model(spark, data_dir, version))
+    return verdicts.select("source_ip", "model_version", "anomaly_score", "is_anomaly")
+
+
+def detect_with_baseline_model(
+    spark: SparkSession,
+    data_dir: str,
+    since: date | None = None,
+    version: str = "ae-baseline",
+    p: float = 60,
+    year: int = DEFAULT.year,
+    cfg: DetectorConfig = DEFAULT,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Judge the addresses of new log files with a model trained on the older ones.
+
+    New are files dated ``since`` or later, by default those of the newest date;
+    undated files are old. The model is saved in ``table_dir`` and judges as read
+    back from there. Fails if no older address can be trained on.
+    """
+    lines = _lines(spark, data_dir)
+    if since is None:
+        since = nc.newest_file_week(lines).first().week
+    ev = ig.events(lines, year, keep=("source_file",))
+    is_new = F.coalesce(rl.file_week(F.col("source_file")) >= F.lit(since).cast("date"), F.lit(False))
+    old = dt.address_table(ev.where(~is_new), cfg).where(~F.isnan("attempt_rate"))
+    if old.isEmpty():
+        raise ValueError("no address in the older logs to train on")
+    target = table_dir or work_path(spark, "detector-params")
+    _append_version(spark, None, dt.fit_and_score(old, cfg), version, p, cfg, target, None)
+    model = load_detector_model(spark, target, version)
+    verdicts = dt.saved_model_verdicts(dt.address_profiles(ev.where(is_new), cfg), model, cfg)
+    return verdicts.select("source_ip", "is_internal", "rule", "anomaly_score", "cutoff", "is_anomaly")
+
+
+def weekly_verdict_history(
+    spark: SparkSession,
+    data_dir: str,
+    version: str = SAVED_VERSION,
+    year: int = DEFAULT.year,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The verdict on every address in every week of log files, and in how many weeks it was flagged so far.
+
+    Verdicts are stored in ``store_dir`` by week; a run replaces the weeks it
+    judges and leaves others as they are. Files without a date form one week
+    before all others.
+    """
+    ev = _events(spark, data_dir, year, keep=("source_file",)).withColumn("week", rl.file_week(F.col("source_file")))
+    profiles = dt.address_profiles(ev, keys=("week", "source_ip"))
+    judged = dt.saved_model_verdicts(profiles, _model(spark, data_dir, version), keep=("week",))
+    store = store_dir or work_path(spark, "weekly-verdicts")
+    judged.select("week", "source_ip", "anomaly_score", "is_anomaly").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("week").parquet(store)
+    stored = spark.read.schema("source_ip STRING, anomaly_score DOUBLE, is_anomaly BOOLEAN, week DATE").parquet(store)
+    so_far = Window.partitionBy("source_ip").orderBy(F.asc_nulls_first("week")).rowsBetween(Window.unboundedPreceding, 0)
+    flagged = F.sum(F.col("is_anomaly").cast("bigint")).over(so_far)
+    return stored.select("week", "source_ip", "anomaly_score", "is_anomaly", flagged.alias("weeks_flagged"))
 
 
 def save_detector_model(
@@ -464,14 +559,14 @@ def fine_tune_saved_model(
     afresh on these addresses.
     """
     _, addresses = _addresses(spark, data_dir, year, cfg)
-    base = prm.read_model(_params(spark, data_dir), base_version)
+    base = _model(spark, data_dir, base_version)
     scored = dt.fine_tune_and_score(addresses, base, cfg, steps)
     return _append_version(spark, data_dir, scored, version, p, cfg, table_dir, saved_at)
 
 
 def _append_version(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     scored: dt.Scored,
     version: str,
     p: float,
@@ -482,8 +577,8 @@ def _append_version(
     model = dt.to_saved_model(scored, version, p)
     target = table_dir or work_path(spark, "detector-params")
     # Ids continue from both the given parameters and those stored in the target table.
-    tables = [t for t in (_params(spark, data_dir), prm.stored_versions(spark, target)) if t is not None]
-    first_id = max(t.agg(F.max("param_id")).first()[0] or 0 for t in tables) + 1
+    tables = [prm.stored_versions(spark, target), _params(spark, data_dir) if data_dir else None]
+    first_id = max((t.agg(F.max("param_id")).first()[0] or 0 for t in tables if t is not None), default=0) + 1
     stamp = saved_at or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     rows = prm.model_rows(spark, model, stamp, first_id)
     return prm.append_version(rows, target, version)
@@ -587,7 +682,7 @@ def anomaly_json_export(
 
 def analyze_auth_log(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     p: float = 60,
     enrich: bool = False,
     year: int = DEFAULT.year,
@@ -596,19 +691,22 @@ def analyze_auth_log(
     log_name: str | None = None,
     generated_at: datetime | None = None,
     digest_k: int = 50,
+    log_paths: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """The whole command: ingest, train, judge, then table, digest and report.
 
     Stores the events, the per-address verdicts and the annotated events,
     writes the incident digest and the Markdown report under ``output_dir``,
-    and returns the (optionally enriched) anomaly table.
+    and returns the (optionally enriched) anomaly table. ``log_paths`` names text
+    files or folders to read instead of the line table; only ``enrich`` needs
+    the data folder then.
     """
     if not 1 <= p <= 99:
         raise ValueError("percentile must lie between 1 and 99")
     base = output_dir or work_path(spark, "analysis")
-    ev = ig.ingest_events_table(_lines(spark, data_dir), f"{base}/events", year)
+    ev = ig.ingest_events_table(_lines(spark, data_dir, log_paths), f"{base}/events", year)
     addresses = dt.address_table(ev, cfg)
-    verdicts = dt.verdicts(dt.fit_and_score(addresses, cfg), p, cfg)
+    verdicts = dt.verdicts(dt.fit_and_score(addresses, cfg), p, cfg, output=f"{base}/verdicts")
     dt.annotate_events(ev, verdicts, cfg).write.mode("overwrite").parquet(f"{base}/annotated_events")
     anomalies = rep.anomaly_table(dt.flagged_ips_from_addresses(ev, verdicts, cfg), verdicts)
     latest = repu.latest_reputation(_feed(spark, data_dir)) if enrich else None
@@ -616,6 +714,8 @@ def analyze_auth_log(
     enriched = _store(spark, enriched, "anomalies", f"{base}/anomalies")
     digest = rep.incident_digest(rep.incident_summary_from_addresses(verdicts), digest_k)
     digest = _store(spark, digest, "digest", f"{base}/incident_digest")
+    if log_name is None and log_paths is not None:
+        log_name = log_paths if isinstance(log_paths, str) else ", ".join(log_paths)
     _write_report(
         spark, data_dir, verdicts, enriched, log_name, generated_at, rep.digest_text(digest), enrich,
         f"{base}/report",
@@ -722,7 +822,7 @@ def stream_saved_model_alerts(
 ) -> DataFrame:
     """Hourly per-address profiles of the stream scored by a saved model; the alerts so far."""
     sink, checkpoint = _stream_dirs(spark, "stream-model-alerts", sink, checkpoint)
-    model = prm.read_model(_params(spark, data_dir), version)
+    model = _model(spark, data_dir, version)
     lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
     st.run_to_end(st.start_saved_model_alerts(lines, model, sink, checkpoint, year, window, delay, available_now=True))
     return stj.read_model_alerts(spark, sink)

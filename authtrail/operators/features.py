@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.config import FEATURES
 from authtrail.functions.ipv4 import is_internal_ipv4, is_valid_ipv4
 from authtrail.functions.syslog import extract_username
 
@@ -196,7 +195,3 @@ def _rank_window():
 
     return Window.orderBy(F.desc("attempts"), F.col("username").cast("binary"))
 
-
-def feature_vector(df: DataFrame, prefix: str = "") -> Column:
-    """The six features, in model order, as one array column."""
-    return F.array(*[F.col(prefix + f).cast("double") for f in FEATURES])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, DetectorConfig
+from authtrail.operators.features import failed_ratio
 
 RULE_COLUMNS = ("rule_failed", "rule_invalid", "rule_ratio")
 
@@ -44,23 +45,20 @@ def rule_violators(features: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFr
     )
 
 
-def cross_file_slow_attackers(
-    pooled: DataFrame, by_file: DataFrame, cfg: DetectorConfig = DEFAULT
-) -> DataFrame:
+def cross_file_slow_attackers(by_file: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Addresses that break a rule over all files together but in no single file.
 
-    The per-file table is reduced to one row per address (file count and
-    whether any file fired) before it meets the pooled table, so the join is
-    one-to-one on the address.
+    The rules need only counts, and those of all files are the sums of the
+    per-file ones, so the lines are read once.
     """
-    per_ip = by_file.groupBy("source_ip").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.max(any_rule(cfg).cast("int")).alias("_fired_in_file"),
-    )
-    slow = pooled.where(any_rule(cfg)).join(per_ip, "source_ip")
-    return slow.where(F.col("_fired_in_file") == 0).select(
-        "source_ip", "files", "failed_count", "invalid_user_count", "failed_ratio"
+    pooled = by_file.groupBy("source_ip").agg(
+        F.count("source_file").alias("files"),
+        *[F.sum(c).alias(c) for c in ("failed_count", "success_count", "invalid_user_count")],
+        F.max(any_rule(cfg)).alias("_fired_in_file"),
     )
+    ratio = failed_ratio(F.col("failed_count"), F.col("success_count"), F.col("invalid_user_count"))
+    slow = pooled.withColumn("failed_ratio", ratio).where(any_rule(cfg) & ~F.col("_fired_in_file"))
+    return slow.select("source_ip", "files", "failed_count", "invalid_user_count", "failed_ratio")
 
 
 def file_week(source_file: Column) -> Column:

@@ -12,14 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from authtrail.config import DEFAULT, FEATURES, DetectorConfig
-from authtrail.operators.network import _matrix, full_batch_gradient, gradient_sums, init_network
+from authtrail.operators.network import full_batch_gradient, init_network
 from authtrail.sources.params import Network
 
 
@@ -63,14 +60,12 @@ def train_autoencoder(
     """Fit the network to every row of ``z`` with full-batch Adam on mean squared error.
 
     ``start`` continues from given weights (fine-tuning); otherwise weights are
-    drawn from ``cfg.seed``. ``z`` should be materialized and sized into
+    drawn from ``cfg.seed``. ``z`` should be persisted and sized into
     partitions beforehand, since it is scanned once per step. ``losses`` holds
     the mean squared error before each step.
     """
     net = start if start is not None else init_network(cfg.seed)
     n_steps = cfg.steps if steps is None else steps
-    if z.rdd.getNumPartitions() == 1:
-        return _train_in_one_task(z, z_columns, net, cfg, n_steps)
     params = net.flat()
     state = AdamState.zeros(params.size)
     losses: list[float] = []
@@ -84,40 +79,3 @@ def train_autoencoder(
         params = adam_step(params, grad_sum / cells, state, cfg)
     return TrainResult(Network.from_flat(params), losses, rows)
 
-
-def _train_in_one_task(
-    z: DataFrame, z_columns: list[str], net: Network, cfg: DetectorConfig, n_steps: int
-) -> TrainResult:
-    """The same full-batch steps when the whole table is one partition.
-
-    The caller sizes partitions to ``cfg.rows_per_partition`` rows, so a
-    single partition is a table of bounded size; all steps then run inside
-    that one task instead of one Spark job per step.
-    """
-    start = net.flat()
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_matrix(b, z_columns) for b in batches]
-        m = np.vstack(parts) if parts else np.empty((0, len(z_columns)))
-        m = m[np.isfinite(m).all(axis=1)]
-        params = start.copy()
-        state = AdamState.zeros(params.size)
-        losses: list[float] = []
-        if len(m):
-            cells = len(m) * len(z_columns)
-            for _ in range(n_steps):
-                loss_sum, grad_sum = gradient_sums(Network.from_flat(params), m)
-                losses.append(loss_sum / cells)
-                params = adam_step(params, grad_sum / cells, state, cfg)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([params.tolist()], pa.list_(pa.float64())),
-                pa.array([losses], pa.list_(pa.float64())),
-                pa.array([len(m)], pa.int64()),
-            ],
-            names=["params", "losses", "rows"],
-        )
-
-    out = z.select(*z_columns).mapInArrow(fit, "params ARRAY<DOUBLE>, losses ARRAY<DOUBLE>, rows BIGINT")
-    row = out.collect()[0]
-    return TrainResult(Network.from_flat(np.asarray(row.params)), list(row.losses), int(row.rows))

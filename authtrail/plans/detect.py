@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authtrail.config import DEFAULT, FEATURES, DetectorConfig
+from authtrail.config import DEFAULT, DetectorConfig
 from authtrail.functions.ipv4 import is_internal_ipv4
 from authtrail.operators.features import ip_features
 from authtrail.operators.network import reconstruction_error
 from authtrail.operators.quantiles import exact_percentiles
 from authtrail.operators.rules import rule_columns
 from authtrail.operators.scaling import Scaler, fit_scaler, standardize, z_names
-from authtrail.operators.training import train_autoencoder
+from authtrail.operators.training import TrainResult, train_autoencoder
 from authtrail.operators.verdict import is_anomaly, saved_scores, with_scores
 from authtrail.plans.ingest import events_with_ip
 from authtrail.session import cut_lineage
@@ -30,7 +30,7 @@ from authtrail.sources.params import Network, SavedModel
 
 VERDICT_COLUMNS = ("anomaly_score", "is_anomaly")
 # Per-address columns carried from the address table through scoring.
-CARRIED = ("is_internal", "rule", "failed_count", "success_count", "invalid_user_count")
+CARRIED = ("is_internal", "rule", "failed_count", "success_count", "invalid_user_count", "first_seen")
 
 
 def first_event_key() -> Column:
@@ -46,16 +46,21 @@ def first_event_key() -> Column:
     )
 
 
-def address_table(ev: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Features, internal status and rules of every address, materialized once."""
-    feats = ip_features(events_with_ip(ev))
-    rules = rule_columns(cfg)
-    table = feats.select(
+def address_profiles(
+    ev: DataFrame, cfg: DetectorConfig = DEFAULT, keys: Sequence[str] = ("source_ip",)
+) -> DataFrame:
+    """Features, earliest time, internal status and rules per key, by default per address."""
+    feats = ip_features(events_with_ip(ev), keys, extra=[F.min("timestamp").alias("first_seen")])
+    return feats.select(
         "*",
         is_internal_ipv4("source_ip").alias("is_internal"),
-        rules["rule"].alias("rule"),
+        rule_columns(cfg)["rule"].alias("rule"),
     )
-    return cut_lineage(table)
+
+
+def address_table(ev: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """The profile of every address, materialized once."""
+    return cut_lineage(address_profiles(ev, cfg), "addresses")
 
 
 def partitions_for(rows: int, cfg: DetectorConfig = DEFAULT) -> int:
@@ -63,10 +68,20 @@ def partitions_for(rows: int, cfg: DetectorConfig = DEFAULT) -> int:
 
 
 def standardized(addresses: DataFrame, scaler: Scaler, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """z-scores of every address, sized into partitions for the model and materialized."""
+    """z-scores of every address, in partitions of the size that the model works on."""
     z = standardize(addresses, scaler, keep=CARRIED)
-    n = addresses.count()
-    return cut_lineage(z.repartition(partitions_for(n, cfg)))
+    return z.repartition(partitions_for(addresses.count(), cfg))
+
+
+def train(
+    z: DataFrame, cfg: DetectorConfig = DEFAULT, start: Network | None = None, steps: int | None = None
+) -> TrainResult:
+    """Train on the z-scores, which the executors keep while every step reads them."""
+    z.persist()
+    try:
+        return train_autoencoder(z, z_names(), cfg, start=start, steps=steps)
+    finally:
+        z.unpersist()
 
 
 @dataclass
@@ -99,7 +114,7 @@ def fit_and_score(
     scaler = fit_scaler(addresses)
     z = standardized(addresses, scaler, cfg)
     if network is None:
-        network = train_autoencoder(z, z_names(), cfg, start=start).network
+        network = train(z, cfg, start).network
     return score(z, scaler, network)
 
 
@@ -108,8 +123,10 @@ def cutoffs(scored: Scored, ps: Sequence[float]) -> dict[float, float]:
     return exact_percentiles(scored.table, "raw_score", ps)
 
 
-def verdicts(scored: Scored, p: float, cfg: DetectorConfig = DEFAULT, cutoff: float | None = None) -> DataFrame:
-    """Per-address verdict table at percentile ``p``, materialized.
+def verdicts(
+    scored: Scored, p: float, cfg: DetectorConfig = DEFAULT, cutoff: float | None = None, output: str | None = None
+) -> DataFrame:
+    """Per-address verdict table at percentile ``p``, stored at ``output`` or as a work table.
 
     Columns: source_ip, the carried per-address columns, raw_score,
     anomaly_score, cutoff and is_anomaly.
@@ -123,21 +140,33 @@ def verdicts(scored: Scored, p: float, cfg: DetectorConfig = DEFAULT, cutoff: fl
         F.lit(cut).alias("cutoff"),
         is_anomaly(cut, cfg).alias("is_anomaly"),
     )
-    return cut_lineage(table)
+    if output is None:
+        return cut_lineage(table, "verdicts")
+    table.write.mode("overwrite").parquet(output)
+    return table.sparkSession.read.parquet(output)
 
 
-def saved_model_verdicts(addresses: DataFrame, model: SavedModel, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Verdicts entirely from a saved version: its scaler, weights, error range and cutoff."""
+def saved_model_verdicts(
+    addresses: DataFrame, model: SavedModel, cfg: DetectorConfig = DEFAULT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Verdicts entirely from a saved version: its scaler, weights, error range and cutoff.
+
+    Every profile is judged on its own, so ``addresses`` may hold an address
+    several times, told apart by the columns in ``keep``.
+    """
     if model.feature_mean is None or model.error_min is None or model.cutoff is None:
         raise ValueError(f"model version {model.version!r} lacks a scaler, error range or cutoff")
     scaler = Scaler(tuple(map(float, model.feature_mean)), tuple(map(float, model.feature_std)))
-    z = standardize(addresses, scaler, keep=("is_internal", "rule"))
-    err = reconstruction_error(z, model.network, z_names(), keep=("source_ip", "is_internal", "rule"))
+    keep = (*keep, "is_internal", "rule")
+    z = standardize(addresses, scaler, keep=keep)
+    err = reconstruction_error(z, model.network, z_names(), keep=("source_ip", *keep))
     scored = saved_scores(cut_lineage(err), model.error_min, model.error_max)
     return scored.select(
         "source_ip",
+        *keep,
         F.lit(model.version).alias("model_version"),
         "anomaly_score",
+        F.lit(float(model.cutoff)).alias("cutoff"),
         is_anomaly(model.cutoff, cfg).alias("is_anomaly"),
     )
 
@@ -177,21 +206,14 @@ def flagged_ips(flagged: DataFrame) -> DataFrame:
 def first_events(ev: DataFrame, addresses: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """The first event of each address of ``addresses``, as ``first_event`` (see ``first_event_key``).
 
-    Each address's earliest time is found with a hash aggregation (fixed-width
-    keys); only the events at that time are then compared on host, process,
-    pid, message and line_id, so the one ordered aggregation runs over a
-    handful of rows per address instead of all of its events.
+    ``addresses`` holds the earliest time of each (``first_seen``, null if it
+    has none), so one pass finds the events at that time, and only these few
+    are compared on host, process, pid, message and line_id.
     """
-    keys = addresses.select("source_ip")
-    # One row per address at most, in both tables below: one count bounds them both.
-    small = keys.count() <= cfg.broadcast_max_rows
-    mine = ev.join(F.broadcast(keys) if small else keys, "source_ip", "left_semi")
-    earliest = mine.groupBy("source_ip").agg(
-        F.min(F.struct(F.col("timestamp").isNull().alias("t_null"), "timestamp")).alias("_e")
-    )
-    at_first = mine.join(F.broadcast(earliest) if small else earliest, "source_ip").where(
-        (F.col("timestamp").isNull() == F.col("_e.t_null")) & F.col("timestamp").eqNullSafe(F.col("_e.timestamp"))
-    )
+    keys = addresses.select(F.col("source_ip").alias("_ip"), "first_seen")
+    if keys.count() <= cfg.broadcast_max_rows:
+        keys = F.broadcast(keys)
+    at_first = ev.join(keys, (F.col("source_ip") == F.col("_ip")) & F.col("timestamp").eqNullSafe(F.col("first_seen")))
     return at_first.groupBy("source_ip").agg(F.min(first_event_key()).alias("first_event"))
 
 
@@ -201,7 +223,7 @@ def flagged_ips_from_addresses(ev: DataFrame, verdict: DataFrame, cfg: DetectorC
     Every event of an address shares its verdict, so a flagged address's first
     flagged event is its first event.
     """
-    flagged = verdict.where(F.col("is_anomaly")).select("source_ip", "anomaly_score")
+    flagged = verdict.where(F.col("is_anomaly")).select("source_ip", "anomaly_score", "first_seen")
     firsts = cut_lineage(first_events(ev, flagged, cfg), "first-events")
     return first_seen_positions(firsts.join(flagged, "source_ip"))
 
@@ -254,7 +276,7 @@ def fine_tune_and_score(
         raise ValueError(f"model version {base.version!r} has no saved scaler")
     scaler = Scaler(tuple(map(float, base.feature_mean)), tuple(map(float, base.feature_std)))
     z = standardized(addresses, scaler, cfg)
-    network = train_autoencoder(z, z_names(), cfg, start=base.network, steps=steps).network
+    network = train(z, cfg, base.network, steps).network
     return score(z, scaler, network)
 
 
@@ -273,6 +295,3 @@ def to_saved_model(scored: Scored, version: str, p: float) -> SavedModel:
         cutoff=cutoffs(scored, [p])[p],
     )
 
-
-def feature_names() -> tuple[str, ...]:
-    return FEATURES

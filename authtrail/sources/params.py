@@ -68,7 +68,7 @@ def read_model(params: DataFrame, version: str) -> SavedModel:
     """Read one version of the parameter table; raises if it is incomplete."""
     rows_df = params.where(F.col("model_version") == version).select(
         "kind", "layer", "out_index", "in_index", "value"
-    )
+    ).distinct()
     rows = rows_df.limit(MAX_VERSION_ROWS + 1).collect()
     if len(rows) > MAX_VERSION_ROWS:
         raise ValueError(f"model version {version!r} has more rows than a model can hold")
