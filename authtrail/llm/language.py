@@ -10,6 +10,7 @@ their length, are rejected.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.session import ship_package
+from authtrail.session import WorkTables, ship_package
 
 UNDETERMINED = "und"
 # Hashed n-gram features; a power of two.
@@ -105,17 +106,25 @@ def cluster(rows: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _matrix(counts: list[bytes]) -> np.ndarray:
+    """Rows of n-gram counts, from the form in which they are stored."""
+    return np.stack([np.frombuffer(c, np.uint16) for c in counts]).astype(np.float32)
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn the centroids from labelled texts.
 
     Uses about SAMPLE_PER_LANGUAGE whole texts of each language, chosen by a
-    hash of the text. Rows with a null language or a text without letters teach nothing.
+    hash of the text. Rows with a null language or a text without letters teach
+    nothing. Each language is clustered in a task of its own, whose input that
+    sample size bounds; only centroids and sums come back.
     """
-    ship_package(labelled.sparkSession)
+    spark = labelled.sparkSession
+    ship_package(spark)
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
     if not sizes:
-        return LanguageModel(np.empty((0, BUCKETS), np.float32), [], np.ones(BUCKETS), np.zeros(LENGTH_CLASSES))
+        return _untrained()
     size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col(lang_col)]
     part = F.pmod(F.xxhash64(text_col, F.lit("sample")), size)
 
@@ -124,31 +133,58 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         found = (ngram_counts(t) for t in texts)
         return pd.Series([None if c is None else np.minimum(c, 65535).astype(np.uint16).tobytes() for c in found])
 
-    sample = usable.where(part < SAMPLE_PER_LANGUAGE).select(F.col(lang_col).alias("lang"), counted(text_col).alias("counts"))
-    # A fixed order of rows makes the clusters the same in every run.
-    rows = sorted((r.lang, bytes(r.counts)) for r in sample.where("counts is not null").collect())
-    counts = np.stack([np.frombuffer(c, np.uint16) for _, c in rows]).astype(np.float32) if rows else np.empty((0, BUCKETS))
-    langs = np.array([lang for lang, _ in rows], dtype=object)
-    idf = (np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
-    classes = length_class(counts)
-    del rows
-    # The counts become unit vectors in place, since the driver holds the whole sample.
-    vectors = np.log1p(counts, out=counts)
-    vectors *= idf
-    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
-    groups = [(lang, cluster(vectors[langs == lang], CENTROIDS)) for lang in sorted(set(langs))]
-    centroids = np.concatenate([c for _, c in groups]) if groups else np.empty((0, BUCKETS))
-    names = [lang for lang, c in groups for _ in c]
-    return LanguageModel(centroids.astype(np.float32), names, idf, _least_cosines(vectors @ centroids.T, classes))
-
-
-def _least_cosines(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    chosen = usable.where(part < SAMPLE_PER_LANGUAGE).select(F.col(lang_col).alias("lang"), counted(text_col).alias("counts"))
+    with WorkTables(spark) as work:
+        sample = work.store(chosen, "language-sample").where("counts is not null")
+        texts = sample.count()
+        return _fit(sample, texts) if texts else _untrained()
+
+
+def _untrained() -> LanguageModel:
+    return LanguageModel(np.empty((0, BUCKETS), np.float32), [], np.ones(BUCKETS, np.float32), np.zeros(LENGTH_CLASSES))
+
+
+def _fit(sample: DataFrame, texts: int) -> LanguageModel:
+    """The model of a stored sample (lang, counts) of so many texts."""
+
+    def holders(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(BUCKETS, np.int64)
+        for part in parts:
+            for counts in part["counts"]:
+                held += np.frombuffer(counts, np.uint16) > 0
+        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "texts": held})
+
+    held = sample.select("counts").mapInPandas(holders, "bucket INT, texts BIGINT").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    held = held.toPandas().sort_values("bucket")["texts"].to_numpy()
+    idf = (np.log((1 + texts) / (1 + held)) + 1).astype(np.float32)
+
+    def centroids_of(part: pd.DataFrame) -> pd.DataFrame:
+        # A fixed order of rows makes the clusters the same in every run.
+        found = cluster(unit_rows(np.log1p(_matrix(sorted(part["counts"]))) * idf), CENTROIDS)
+        return pd.DataFrame(
+            {"lang": part["lang"].iloc[0], "place": range(len(found)), "centroid": [c.astype(np.float32).tobytes() for c in found]}
+        )
+
+    fitted = sample.groupBy("lang").applyInPandas(centroids_of, "lang STRING, place INT, centroid BINARY").toPandas()
+    fitted = fitted.sort_values(["lang", "place"])
+    centroids = np.stack([np.frombuffer(c, np.float32) for c in fitted["centroid"]])
+
+    def likeness(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for start in range(0, len(part), BLOCK):
+                counts = _matrix(part["counts"].iloc[start : start + BLOCK])
+                best = (unit_rows(np.log1p(counts) * idf) @ centroids.T).max(axis=1)
+                yield pd.DataFrame({"length": length_class(counts), "cosine": best.astype(float)})
+
+    usual = sample.select("counts").mapInPandas(likeness, "length INT, cosine DOUBLE").groupBy("length").agg(F.min("cosine")).collect()
+    return LanguageModel(centroids, list(fitted["lang"]), idf, _least_cosines(dict(map(tuple, usual))))
+
+
+def _least_cosines(smallest: dict[int, float]) -> np.ndarray:
     """Per length class, the cosine below which a text is rejected; a class without texts takes a shorter one's."""
-    best = cosines.max(axis=1) if cosines.size else np.zeros(len(classes))
     least = np.zeros(LENGTH_CLASSES)
     for i in range(LENGTH_CLASSES):
-        own = best[classes == i]
-        least[i] = own.min() * REJECT_BELOW if len(own) else least[max(i - 1, 0)]
+        least[i] = smallest[i] * REJECT_BELOW if i in smallest else least[max(i - 1, 0)]
     return np.minimum.accumulate(least[::-1])[::-1]
 
 

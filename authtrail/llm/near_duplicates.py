@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from authtrail.llm.components import connected_components
 from authtrail.llm.words import mix, shingle_hashes, split_words
-from authtrail.session import cut_lineage, ship_package
+from authtrail.session import WorkTables, cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -133,11 +133,9 @@ def similar_groups(
     ).toArrow()
     order = spark.sparkContext.broadcast(ShingleOrder(*(np.array(frequent[c], np.int64) for c in ("key", "times"))))
     sets = read.where("times = 0").select("id", "key", "n")
-    found = cut_lineage(
-        texts.select("text").mapInPandas(_rare_shingles(order, percent), "key BIGINT, n INT, rare ARRAY<BIGINT>"), "rare-shingles"
-    )
-    links = _links(texts, sets, found, percent)
-    groups = connected_components(links)
+    with WorkTables(spark) as work:
+        rare = texts.select("text").mapInPandas(_rare_shingles(order, percent), "key BIGINT, n INT, rare ARRAY<BIGINT>")
+        groups = connected_components(_links(texts, sets, work.store(rare, "rare-shingles"), percent, work))
     # Groups of sets become groups of documents, named by their smallest id.
     labelled = sets.where("n > 0").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     names = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
@@ -146,7 +144,7 @@ def similar_groups(
     return out.select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), "component_id")
 
 
-def _meetings(found: DataFrame) -> DataFrame:
+def _meetings(found: DataFrame, work: WorkTables) -> DataFrame:
     """Sets that share a rare shingle with another set, each with the most typical set that holds it."""
     rows = found.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
     # Typical sets have few shingles of their own, so the shared one comes early; bits of the key break ties.
@@ -158,12 +156,12 @@ def _meetings(found: DataFrame) -> DataFrame:
         .where("lowest < highest")
         .select("shingle", "typical")
     )
-    return cut_lineage(rows.join(shared, "shingle"), "meetings")
+    return work.store(rows.join(shared, "shingle"), "meetings")
 
 
-def _links(texts: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sets: DataFrame, found: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """Links between set keys that join exactly the sets which similar pairs lead to from each other."""
-    meetings = _meetings(found)
+    meetings = _meetings(found, work)
     # A set that shares a good part of its rare shingles with a typical one is compared with it first.
     near = (
         meetings.where("key <> typical")
@@ -173,23 +171,23 @@ def _links(texts: DataFrame, sets: DataFrame, found: DataFrame, percent: int) ->
         .groupBy("key")
         .agg(F.max_by("typical", "shared").alias("typical"))
     )
-    near = cut_lineage(near.select(F.col("key").alias("a"), F.col("typical").alias("b")), "typical-pairs")
-    first = cut_lineage(_similar(near, texts, sets, percent), "typical-links")
+    near = work.store(near.select(F.col("key").alias("a"), F.col("typical").alias("b")), "typical-pairs")
+    first = _similar(near, texts, sets, percent, work)
     # What is linked to a typical set already shares its group; only other pairs are left to compare.
     label = first.select(F.col("a").alias("key"), F.col("b").alias("linked"))
     left = meetings.select("shingle", "key", "n", "place").join(label, "key", "left")
     left = left.withColumn("group", F.coalesce("linked", "key")).drop("linked")
     mixed = left.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = cut_lineage(left.join(mixed.select("shingle"), "shingle"), "unsettled")
+    left = work.store(left.join(mixed.select("shingle"), "shingle"), "unsettled")
     other = left.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "group")])
     pairs = left.join(other, "shingle").where(
         (F.col("key") < F.col("other_key"))
         & (F.col("group") != F.col("other_group"))
         & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
     )
-    pairs = cut_lineage(pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct(), "unsettled-pairs")
-    pairs = cut_lineage(_promising(pairs, found, percent), "promising-pairs")
-    return first.union(_similar(pairs, texts, sets, percent))
+    pairs = work.store(pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct(), "unsettled-pairs")
+    pairs = work.store(_promising(pairs, found, percent), "promising-pairs")
+    return first.union(_similar(pairs, texts, sets, percent, work))
 
 
 def _members(pairs: DataFrame) -> DataFrame:
@@ -212,10 +210,10 @@ def _promising(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
-def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, work: WorkTables) -> DataFrame:
     """The shingles of the wanted sets, each read from one document that has it."""
     one_each = sets.join(wanted, "key").groupBy("key").agg(F.min("id").alias("id"))
-    one_each = cut_lineage(one_each, "wanted-sets")
+    one_each = work.store(one_each, "wanted-sets")
     if one_each.count() <= BROADCAST_SETS:
         one_each = F.broadcast(one_each)
 
@@ -226,17 +224,19 @@ def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFr
             yield pd.DataFrame({"key": part["key"], "shingles": pd.Series(found, dtype=object)})[np.array(keys, np.int64) == part["key"].to_numpy()]
 
     found = texts.join(one_each, texts["id"].eqNullSafe(one_each["id"])).select("key", "text").mapInPandas(read, "key BIGINT, shingles ARRAY<BIGINT>")
-    return cut_lineage(found, "wanted-shingles")
+    return work.store(found, "wanted-shingles")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by a full count of their overlap."""
-    shingles = _stored_sets(texts, sets, _members(pairs))
-    left = shingles.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    together = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= together * percent).select("a", "b")
+    with WorkTables(pairs.sparkSession) as own:
+        shingles = _stored_sets(texts, sets, _members(pairs), own)
+        left = shingles.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
+        right = shingles.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        together = F.size("of_a") + F.size("of_b") - common
+        similar = pairs.join(left, "a").join(right, "b").where(common * 100 >= together * percent)
+        return work.store(similar.select("a", "b"), "similar-pairs")
 
 
 def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
