@@ -1,9 +1,10 @@
 """Extract the main text of web pages by the distribution of text over lines.
 
-Markup is stripped to lines, one per block of the page. The text lengths of a
-few neighbouring lines are summed; where the sum surges the main text begins,
-where it dives the main text ends, and every line between is kept. Lines of
-menus, adverts and other page furniture, and the text of links, count as empty.
+Markup is stripped to lines, one per block of the page, without menus, adverts
+and other page furniture. The text lengths of a few neighbouring lines are
+summed. Where the sum dives the text is cut, and of the stretches between, those
+in which the sum surges are the main text. Links count as empty, and text that
+the page marks as its main text counts several times.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 
 # Lines whose lengths are summed.
 WINDOW = 3
-# Summed length from which the main text begins, on pages that don't mark it.
+# Summed length that a stretch of main text reaches somewhere; on pages with less text, their largest sum.
 SURGE = 80
+# Summed length below which a stretch ends.
+DIVE = 10
+# How often text inside a main element counts. Even lines of one letter then stay above the dive.
+MARKED_WEIGHT = 4
 
 # Elements that begin and end a line of text.
 BLOCKS = frozenset(
@@ -144,27 +150,36 @@ def _after_element(tags: list[re.Match], i: int, tag: str, end: int) -> tuple[in
     return main
 
 
+def window_sums(lengths: list[int]) -> list[int]:
+    """For every line the summed length of the WINDOW lines around it; at either end, of the outermost ones."""
+    last = max(0, len(lengths) - WINDOW)
+    starts = (min(max(0, i - WINDOW // 2), last) for i in range(len(lengths)))
+    return [sum(lengths[start : start + WINDOW]) for start in starts]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks; empty if there is none."""
     if not page:
         return ""
     lines = [(line, text) for line in page_lines(page) if (text := line.text())]
-    marked = any(line.marked for line, _ in lines)
-    if marked:
-        # The page says where its main text is: any length there is a surge.
-        lengths = [len(text) if line.marked else 0 for line, text in lines]
-    else:
-        lengths = [max(0, len(text) - 2 * line.linked) for line, text in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0)) or 1
-    kept, inside = [], False
-    for i, (_, text) in enumerate(lines):
-        if not inside and lengths[i] and sums[i] >= surge:
-            inside = True
-        elif inside and not sums[i]:
-            inside = False
-        if inside and (lengths[i] or not marked):
-            kept.append(text)
+    runs = []
+    # Windows don't reach across the edge of a main element, so a long text doesn't carry short lines beside it.
+    for marked, run in groupby(lines, lambda x: x[0].marked):
+        texts, lengths = [], []
+        for line, text in run:
+            texts.append(text)
+            lengths.append(MARKED_WEIGHT * len(text) if marked else max(0, len(text) - 2 * line.linked))
+        runs.append(list(zip(texts, lengths, window_sums(lengths))))
+    surge = min(SURGE, max((total for run in runs for *_, total in run), default=0)) or 1
+    dive = min(DIVE, surge)
+    kept = []
+    for run in runs:
+        for above, stretch in groupby(run, lambda x: x[2] >= dive):
+            stretch = list(stretch)
+            if above and max(total for *_, total in stretch) >= surge:
+                # Lines of links at either end are not part of the text.
+                full = [i for i, (_, length, _) in enumerate(stretch) if length]
+                kept += [text for text, *_ in stretch[full[0] : full[-1] + 1]]
     return "\n".join(kept)
 
 

@@ -60,6 +60,18 @@ def test_main_text_without_furniture(tags):
     assert main_text(PAGE.format(open=tags[0], close=tags[1])) == TEXT
 
 
+def test_main_text_outside_a_marked_card():
+    paragraphs = [f"Paragraph {i} of a long text in plain blocks, with enough words to be what the page is about." for i in range(4)]
+    text = "".join(f"<div>{p}</div>" for p in ["Heading", *paragraphs, "End."])
+    card = "<article><p>Small card</p></article>"
+    for page in (text + card, card + text):
+        assert [line for line in main_text(page).split("\n") if line != "Small card"] == ["Heading", *paragraphs, "End."]
+    # Short lines beside a marked text are no surge; short lines inside it are no dive.
+    marked = ["Title", *paragraphs, *"abcdef", paragraphs[0]]
+    page = f"<div>Posted on Monday</div><article>{''.join(f'<p>{p}</p>' for p in marked)}</article><div>All rights reserved</div>"
+    assert main_text(page) == "\n".join(marked)
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain", "<nav>only</nav>", "<p>cut &am", "<article><p>a<p>b<br>c</article>", "<p>x" * 20_000, "<a <b <c"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id INT, html STRING")
