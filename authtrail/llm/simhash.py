@@ -3,12 +3,14 @@
 Every run of three words is hashed, and its hash votes on each bit of the
 fingerprint with a weight that grows with how often the run occurs. Alike texts
 differ in few bits. To find all fingerprints within a radius, fingerprints are
-cut into blocks; two that differ in ``radius`` bits agree on all other blocks,
-so a table for every choice of agreeing blocks finds each pair by equality.
+cut into blocks. The bits in which two differ are spread over the blocks, so in
+some block they differ in no more than its share; looking up every block with up
+to that many bits flipped finds each pair by equality.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -16,17 +18,36 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from authtrail.llm.near_duplicates import PERCENT, SHINGLE_WORDS
 from authtrail.llm.words import mix, shingle_hashes, split_words
 from authtrail.session import cut_lineage, ship_package
 
 TERM_WORDS = 3
 BITS = 128
-# Blocks that must agree in a table. Two of six blocks make a key of 42 bits.
-AGREEING = 2
+# Blocks by which fingerprints are looked up; each lies in one half.
+BLOCKS = 8
+_BLOCK_BITS = BITS // BLOCKS
 # Terms whose votes are counted at once.
 _CHUNK = 1 << 15
 
 
+def radius_of(similarity: float, shingle_words: int) -> int:
+    """The bits within which nearly all texts lie whose shingle sets have at least this Jaccard similarity.
+
+    A changed word breaks ``shingle_words`` shingles but only TERM_WORDS terms.
+    The share of terms left is the cosine, whose angle gives the expected number
+    of different bits; two standard deviations more leave out about one pair in
+    fifty at the similarity itself, and fewer above it.
+    """
+    broken = 1 - 2 * similarity / (1 + similarity)
+    share = math.acos(1 - broken * TERM_WORDS / shingle_words) / math.pi
+    return math.ceil(BITS * share + 2 * math.sqrt(BITS * share * (1 - share)))
+
+
+# Near duplicates are texts whose sets of five-word shingles have a similarity of 0.8.
+NEAR = radius_of(PERCENT / 100, SHINGLE_WORDS)
+
+
 def fingerprint_of(text: str | None) -> tuple[int, int]:
     """The two 64-bit halves of a text's fingerprint, as signed numbers; zeros without words."""
     terms, times = np.unique(shingle_hashes(split_words(text), TERM_WORDS), return_counts=True)
@@ -67,36 +88,49 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(cosine < 0, 0.0).otherwise(cosine)
 
 
-def _tables(marks: DataFrame, mark: str, radius: int) -> DataFrame:
-    """A row per fingerprint and choice of blocks, with the bits of these blocks as the key."""
-    edges = [BITS * i // (radius + AGREEING) for i in range(radius + AGREEING + 1)]
-    masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    keys = []
-    for table, chosen in enumerate(combinations(masks, AGREEING)):
-        mask = sum(chosen)
-        halves = [np.uint64(half).astype(np.int64).item() for half in (mask >> 64, mask & (2**64 - 1))]
-        keys.append(F.xxhash64(F.lit(table), *[F.col(mark)[n].bitwiseAND(F.lit(h)) for n, h in zip(("high", "low"), halves)]))
-    return marks.withColumn("key", F.explode(F.array(*keys)))
+def _blocks(mark: Column) -> list[Column]:
+    """The blocks of a fingerprint, as numbers."""
+    return [
+        F.shiftrightunsigned(mark[half], shift).bitwiseAND(F.lit(2**_BLOCK_BITS - 1)).cast("int")
+        for half in ("high", "low")
+        for shift in range(0, BITS // 2, _BLOCK_BITS)
+    ]
+
 
+def _flips(bits: int) -> list[int]:
+    """All block values with at most so many bits set; none for a negative number."""
+    return [sum(1 << b for b in chosen) for n in range(bits + 1) for chosen in combinations(range(_BLOCK_BITS), n)]
 
-def count_near(marks: DataFrame, queries: DataFrame, radius: int = 4) -> DataFrame:
+
+def count_near(marks: DataFrame, queries: DataFrame, radius: int = NEAR) -> DataFrame:
     """For every different query fingerprint the number of rows of ``marks`` within ``radius`` bits.
 
     Both tables have a column ``mark`` of fingerprints. Returns mark and near;
     rows equal to the query count too. Equal fingerprints are compared once,
     whatever their number.
     """
+    # Fingerprints that differ in more bits than its share in every block differ in more than the radius.
+    shares = [(radius + 1 + i) // BLOCKS - 1 for i in range(BLOCKS)]
+    flips = marks.sparkSession.createDataFrame([(i, f) for i, n in enumerate(shares) for f in _flips(n)], "block INT, flip INT")
     index = marks.where("mark is not null").groupBy("mark").agg(F.count(F.lit(1)).alias("rows"))
+    index = index.select("mark", "rows", F.posexplode(F.array(*_blocks(F.col("mark")))).alias("block", "value"))
     asked = queries.where("mark is not null").select(F.col("mark").alias("query")).distinct()
-    pairs = _tables(asked, "query", radius).join(_tables(index, "mark", radius), "key")
-    near = pairs.where(distance(F.col("query"), F.col("mark")) <= radius)
-    # A pair that agrees on more blocks is found in several tables.
-    return (
-        near.groupBy("query", "mark").agg(F.max("rows").alias("rows")).groupBy(F.col("query").alias("mark")).agg(F.sum("rows").alias("near"))
+    asked = asked.select("query", F.posexplode(F.array(*_blocks(F.col("query")))).alias("block", "own")).join(F.broadcast(flips), "block")
+    asked = asked.select("query", F.col("block").alias("asked_block"), F.col("own").bitwiseXOR(F.col("flip")).alias("asked_value"))
+    # A pair can meet in several blocks and counts in the first of them.
+    pairs = zip(shares, _blocks(F.col("query")), _blocks(F.col("mark")))
+    first = F.coalesce(*[F.when(F.bit_count(a.bitwiseXOR(b)) <= n, i) for i, (n, a, b) in enumerate(pairs)])
+    near = asked.join(
+        index,
+        (F.col("asked_block") == F.col("block"))
+        & (F.col("asked_value") == F.col("value"))
+        & (distance(F.col("query"), F.col("mark")) <= radius)
+        & (first == F.col("block")),
     )
+    return near.groupBy(F.col("query").alias("mark")).agg(F.sum("rows").alias("near"))
 
 
-def compare_versions(texts: DataFrame, id_col: str = "doc_id", radius: int = 4) -> DataFrame:
+def compare_versions(texts: DataFrame, id_col: str = "doc_id", radius: int = NEAR) -> DataFrame:
     """Fingerprint documents and an edited version of each, and say how alike they are.
 
     ``texts`` has the id, text, edited_text and next_id, the document to compare with besides.

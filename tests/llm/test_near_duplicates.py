@@ -77,16 +77,32 @@ def bits(mark):
     return (mark[0] % 2**64) << 64 | mark[1] % 2**64
 
 
-def test_all_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [4, 23])
+def test_all_fingerprints_within_the_radius(spark, radius):
     rnd = random.Random(5)
     marks = []
     for _ in range(40):
         base = rnd.getrandbits(128)
-        marks += [base ^ sum(1 << b for b in rnd.sample(range(128), rnd.randint(0, 6))) for _ in range(15)]
+        marks += [base ^ sum(1 << b for b in rnd.sample(range(128), rnd.randint(0, radius * 3 // 2))) for _ in range(15)]
     signed = [tuple(int.from_bytes(part, "big", signed=True) for part in (m.to_bytes(16)[:8], m.to_bytes(16)[8:])) for m in marks]
     table = spark.createDataFrame([(m,) for m in signed] + [(None,)], "mark STRUCT<high: BIGINT, low: BIGINT>")
-    got = {bits(r.mark): r.near for r in count_near(table, table, radius=4).collect()}
-    assert got == {m: sum((m ^ other).bit_count() <= 4 for other in marks) for m in marks}
+    got = {bits(r.mark): r.near for r in count_near(table, table, radius).collect()}
+    assert got == {m: sum((m ^ other).bit_count() <= radius for other in marks) for m in marks}
+
+
+def test_near_copies_are_found_by_fingerprint(spark):
+    rnd = random.Random(8)
+    rows, similar = [], 0
+    for i in range(0, 4000, 20):
+        base = [f"w{rnd.randint(0, 5000)}" for _ in range(300)]
+        copy = edited(rnd, base, 0.018)
+        a, b = shingles_of(" ".join(base)), shingles_of(" ".join(copy))
+        if 0.8 <= len(a & b) / len(a | b) < 0.95:
+            similar += 1
+            rows += [(i, " ".join(base)), (i + 1, " ".join(copy))]
+    table = spark.createDataFrame([(i, t, t, None) for i, t in rows], "doc_id BIGINT, text STRING, edited_text STRING, next_id BIGINT")
+    near = [r.near_documents for r in compare_versions(table).where("doc_id % 20 = 0").collect()]
+    assert similar > 80 and set(near) <= {0, 1} and sum(near) / similar > 0.95
 
 
 def test_fingerprints_follow_the_edit(spark):
