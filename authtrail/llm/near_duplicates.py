@@ -52,12 +52,12 @@ def _summaries(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         sets = [shingle_set(t) for t in part["text"]]
         keys = np.array([set_key(s) if len(s) else 0 for s in sets], np.int64)
-        yield pd.DataFrame({"id": part["id"], "key": keys, "n": [len(s) for s in sets], "times": 0})
+        yield pd.DataFrame({"id": part["id"], "digest": part["digest"], "key": keys, "n": [len(s) for s in sets], "times": 0})
         different = [sets[i] for i in np.unique(keys, return_index=True)[1]] if len(keys) else []
         shingles, times = np.unique(np.concatenate(different) if different else np.empty(0, np.int64), return_counts=True)
         often = times >= FREQUENT_IN_BATCH
         if often.any():
-            yield pd.DataFrame({"id": None, "key": shingles[often], "n": 0, "times": times[often]})
+            yield pd.DataFrame({"id": None, "digest": 0, "key": shingles[often], "n": 0, "times": times[often]})
 
 
 class ShingleOrder:
@@ -123,25 +123,32 @@ def similar_groups(
     - Repeated rows stay repeated, in one group; a null id never names a group with other members.
     - An empty table gives no rows.
     """
+    labelled, alone = _labelled(documents, id_col, text_col, percent)
+    # Groups of sets become groups of documents, named by their smallest id.
+    names = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
+    alone = alone.select("id", "n", F.col("id").alias("component_id"))
+    out = labelled.join(names, "label").select("id", "n", "component_id").unionByName(alone)
+    return out.select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), "component_id")
+
+
+def _labelled(documents: DataFrame, id_col: str, text_col: str, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
+    """The documents with words, with the label of their group, and those without; each with id, digest of the text and n."""
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    read = cut_lineage(texts.mapInPandas(_summaries, f"id {id_type}, key BIGINT, n INT, times BIGINT"), "shingle-sets")
+    digested = texts.withColumn("digest", F.xxhash64("text"))
+    read = cut_lineage(digested.mapInPandas(_summaries, f"id {id_type}, digest BIGINT, key BIGINT, n INT, times BIGINT"), "shingle-sets")
     frequent = (
         read.where("times > 0").groupBy("key").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "key").limit(FREQUENT_SHINGLES)
     ).toArrow()
     order = spark.sparkContext.broadcast(ShingleOrder(*(np.array(frequent[c], np.int64) for c in ("key", "times"))))
-    sets = read.where("times = 0").select("id", "key", "n")
+    sets = read.where("times = 0").select("id", "digest", "key", "n")
     with WorkTables(spark) as work:
         rare = texts.select("text").mapInPandas(_rare_shingles(order, percent), "key BIGINT, n INT, rare ARRAY<BIGINT>")
         groups = connected_components(_links(texts, sets, work.store(rare, "rare-shingles"), percent, work))
-    # Groups of sets become groups of documents, named by their smallest id.
     labelled = sets.where("n > 0").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    names = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
-    alone = sets.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
-    out = labelled.join(names, "label").select("id", "n", "component_id").unionByName(alone)
-    return out.select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), "component_id")
+    return labelled, sets.where("n = 0")
 
 
 def _meetings(found: DataFrame, work: WorkTables) -> DataFrame:
@@ -240,17 +247,25 @@ def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int,
 
 
 def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id.
+    """One document of each group of near duplicates: the one with the smallest id, a null id last.
 
     Documents without words have no duplicates and stay. Rows that repeat an id
-    and its text count as one document, of which one row stays.
+    and its text count as one document, of which one row stays; rows that share
+    only an id, or have none, are documents of their own.
     """
-    groups = similar_groups(documents, id_col=id_col, text_col=text_col)
-    surplus = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("surplus_id")).distinct()
-    kept = documents.join(surplus, F.col(id_col).eqNullSafe(F.col("surplus_id")), "left_anti")
-    repeated = groups.groupBy(id_col).count().where("count > 1").select(F.col(id_col).alias("repeated_id"))
+    labelled, alone = _labelled(documents, id_col, text_col)
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
+    first = labelled.groupBy("label").agg(F.min(row).alias("first"))
+    surplus = labelled.join(first, "label").where(row != F.col("first")).select("id", "digest").distinct()
+    repeated = labelled.select("id", "digest").unionByName(alone.select("id", "digest")).groupBy("id", "digest").count().where("count > 1")
+    columns = documents.columns
+    marked = documents.withColumn("text_digest", F.xxhash64(text_col))
+
+    def same(rows: DataFrame) -> Column:
+        return marked[id_col].eqNullSafe(rows["id"]) & (marked["text_digest"] == rows["digest"])
+
+    kept = marked.join(surplus, same(surplus), "left_anti")
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, F.col(id_col).eqNullSafe(F.col("repeated_id")), "left_semi")
-    once = kept.join(repeated, F.col(id_col).eqNullSafe(F.col("repeated_id")), "left_anti")
-    return once.unionByName(again.dropDuplicates([id_col, text_col]))
+        return kept.select(*columns)
+    again = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(again).select(*columns)

@@ -78,8 +78,10 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def document_statistics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The counts of every document: its id, COUNTS and EXTRA_COUNTS, one row for each input row."""
+def document_statistics(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """The counts of every document: its id, COUNTS, EXTRA_COUNTS and ``carried`` columns, one row for each input row."""
     ship_package(documents.sparkSession)
     names = [*COUNTS, *EXTRA_COUNTS]
 
@@ -87,7 +89,7 @@ def document_statistics(documents: DataFrame, id_col: str = "doc_id", text_col:
     def counts(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_counts(t) for t in texts], columns=names, dtype="int64")
 
-    return documents.select(F.col(id_col), counts(F.col(text_col)).alias("s")).select(id_col, "s.*")
+    return documents.select(F.col(id_col), counts(F.col(text_col)).alias("s"), *carried).select(id_col, "s.*", *carried)
 
 
 def features(counts: pd.DataFrame) -> np.ndarray:
@@ -134,8 +136,9 @@ def judge_quality(
     max_repeat_percent: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The counts of every document, its quality (0 to 1) and whether it is kept.
+    """The counts of every document, its quality (0 to 1) and whether it is kept, with its ``carried`` columns.
 
     A document fails the base rules with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of its words in repeated runs. One that passes
@@ -145,7 +148,7 @@ def judge_quality(
     - Without usable labels every document that passes the base rules and has a word is kept.
     - Repeated rows are judged alike and stay repeated; an empty table gives no rows.
     """
-    statistics = cut_lineage(document_statistics(documents, id_col, text_col), "document-statistics")
+    statistics = cut_lineage(document_statistics(documents, id_col, text_col, carried), "document-statistics")
     trees = fit_quality(statistics, labels, id_col)
     if not len(trees.roots):
         trees = fit_trees(np.empty((0, len(CONSTRAINTS))), np.empty(0), [])

@@ -29,9 +29,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; short documents are judged like others."""
-    judged = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    # Ids can be null or repeated; rows with the same id and text are judged alike.
+    marked = docs.withColumn("text_digest", F.xxhash64("text"))
+    judged = judge_quality(marked, spark.read.parquet(f"{sf_dir}/labels.parquet"), carried=("text_digest",))
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id"), F.col("text_digest").alias("rejected_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (F.col("text_digest") == F.col("rejected_digest"))
+    return marked.join(rejected.distinct(), same, "left_anti").select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from authtrail.llm.boosting import fit_trees
 from authtrail.llm.language import fit_languages, identify
 from authtrail.llm.piece_tokenizer import encode_and_decode
 from authtrail.llm.quality import document_statistics, judge_quality
+from corpus_pipeline import apply_quality_rules
 
 ODD_TEXTS = [None, "", " ", "\n\n", "1234 !?", "a", "Ünï", "x" * 50_000, "a b c " * 3000, "\x00\x1c\x85 b\xa0c"]
 
@@ -85,6 +86,15 @@ def test_quality_of_odd_tables(spark):
     assert judge_quality(table.limit(0), none).count() == 0
 
 
+def test_quality_rules_reject_row_by_row(spark, tmp_path):
+    spark.createDataFrame([], "doc_id INT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    bad = "again and again " * 20
+    rows = [(None, "a good text"), (None, bad), (3, "another good text"), (3, bad), (4, bad), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    got = apply_quality_rules(spark, table, str(tmp_path))
+    assert got.columns == table.columns and {tuple(r) for r in got.collect()} == {rows[0], rows[2]}
+
+
 def test_constraints_hold():
     rnd = np.random.default_rng(0)
     rows = rnd.random((3000, 3))

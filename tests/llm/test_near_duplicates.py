@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from authtrail.llm.near_duplicates import similar_groups
+from authtrail.llm.near_duplicates import keep_one_of_each_group, similar_groups
 from authtrail.llm.simhash import compare_versions, count_near, fingerprint, fingerprint_of
 
 
@@ -73,6 +73,19 @@ def test_groups_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 1, 5), (5, 1, 5), (5, 1, 5)]
 
 
+def test_documents_are_removed_row_by_row(spark):
+    rows = [
+        (5, "one two three"), (None, "one two three"), (None, "unique without id"), (None, None),
+        (7, "first text of seven"), (7, "second text of seven"), (8, "second text of seven"), (6, "first text of seven"),
+        (9, "same row twice"), (9, "same row twice"), (None, "only without id"), (None, "Only without id"),
+    ]
+    got = [tuple(r) for r in keep_one_of_each_group(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()]
+    assert sorted((i or 0, (t or "").lower()) for i, t in got) == [
+        (0, ""), (0, "only without id"), (0, "unique without id"), (5, "one two three"),
+        (6, "first text of seven"), (7, "second text of seven"), (9, "same row twice"),
+    ]
+
+
 def bits(mark):
     return (mark[0] % 2**64) << 64 | mark[1] % 2**64
 
