@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 CENTROIDS = 6
 ROUNDS = 12
-# Labelled documents per language that the centroids are fitted on (expected size of a hashed sample).
+# Different labelled texts per language that the centroids are fitted on (expected size of a hashed sample).
 SAMPLE_PER_LANGUAGE = 1_500
 # A text is rejected below this part of the smallest cosine that its language's sample has at its length.
 REJECT_BELOW = 0.5
@@ -114,26 +114,28 @@ def _matrix(counts: list[bytes]) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn the centroids from labelled texts.
 
-    Uses about SAMPLE_PER_LANGUAGE whole texts of each language, chosen by a
-    hash of the text. Rows with a null language or a text without letters teach
+    Uses about SAMPLE_PER_LANGUAGE different whole texts of each language, chosen
+    by a hash of the text; copies of a text count once. Rows with a null language or a text without letters teach
     nothing. Each language is clustered in a task of its own, whose input that
     sample size bounds; only centroids and sums come back.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
+    usable = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col, F.lit("sample")).alias("hash"))
+    sizes = {r[0]: r[1] for r in usable.groupBy("lang").agg(F.approx_count_distinct("hash")).collect()}
     if not sizes:
         return _untrained()
-    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col(lang_col)]
-    part = F.pmod(F.xxhash64(text_col, F.lit("sample")), size)
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
+    part = F.pmod("hash", size)
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         found = (ngram_counts(t) for t in texts)
         return pd.Series([None if c is None else np.minimum(c, 65535).astype(np.uint16).tobytes() for c in found])
 
-    chosen = usable.where(part < SAMPLE_PER_LANGUAGE).select(F.col(lang_col).alias("lang"), counted(text_col).alias("counts"))
+    chosen = usable.where(part < SAMPLE_PER_LANGUAGE).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    chosen = chosen.select("lang", counted("text").alias("counts"))
     with WorkTables(spark) as work:
         sample = work.store(chosen, "language-sample").where("counts is not null")
         texts = sample.count()

@@ -52,6 +52,13 @@ def test_language_of_odd_texts(spark):
     assert {r.f.lang_pred for r in table.select(identify(table["text"], empty, spark).alias("f")).collect()} == {"und"}
 
 
+def test_copies_teach_a_language_once(spark):
+    texts = [f"the {a} sat on the {b} and ran" for a in ("cat", "dog", "bird") for b in ("mat", "house")]
+    once = spark.createDataFrame([(t, "en") for t in texts], "text STRING, lang STRING")
+    copied = once.unionByName(spark.createDataFrame([(texts[0], "en")] * 3000, once.schema))
+    assert np.array_equal(fit_languages(copied).centroids, fit_languages(once).centroids)
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
