@@ -27,8 +27,16 @@ CENTROIDS = 6
 ROUNDS = 12
 # Different labelled texts per language that the centroids are fitted on (expected size of a hashed sample).
 SAMPLE_PER_LANGUAGE = 1_500
-# A text is rejected below this part of the smallest cosine that its language's sample has at its length.
-REJECT_BELOW = 0.5
+# A text is rejected below this part of a low quantile of the cosines that its language has at its length.
+REJECT_BELOW = 0.33
+# The quantile: so many labelled texts may be mislabelled or garbage without changing what is rejected.
+UNUSUAL = 0.05
+# Texts from which a quantile is taken, if there are as many.
+USUAL_TEXTS = 20
+# One in so many sampled texts is not clustered but shows what cosines are usual.
+HELD_OUT = 4
+# A centroid with a smaller share of its language's texts stands for mislabelled ones.
+LEAST_SHARE = 0.02
 # Texts are grouped by the base-2 logarithm of their number of n-grams to learn what cosine is usual.
 LENGTH_CLASSES = 16
 # Texts whose vectors are compared at once.
@@ -69,7 +77,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (unit rows), the language of each, term weights and the least usual cosine by length class."""
+    """Centroids (unit rows), the language of each, term weights, and by centroid and length class the least cosine to accept."""
 
     centroids: np.ndarray
     languages: list[str]
@@ -81,7 +89,7 @@ class LanguageModel:
         cosines = unit_rows(np.log1p(counts) * self.idf) @ self.centroids.T
         nearest = cosines.argmax(axis=1)
         cosine = np.clip(cosines[np.arange(len(cosines)), nearest], 0, 1)
-        return nearest, cosine, cosine >= self.least[length_class(counts)]
+        return nearest, cosine, cosine >= self.least[nearest, length_class(counts)]
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -106,6 +114,18 @@ def cluster(rows: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def cluster_usual(rows: np.ndarray, k: int) -> np.ndarray:
+    """Centroids as by ``cluster``, without rows that only form groups below LEAST_SHARE."""
+    smallest = LEAST_SHARE * len(rows)
+    while True:
+        centroids = cluster(rows, k)
+        own = (rows @ centroids.T).argmax(axis=1)
+        large = np.bincount(own, minlength=len(centroids)) >= smallest
+        if large[own].all() or not large.any():
+            return centroids[large] if large.any() else centroids
+        rows = rows[large[own]]
+
+
 def _matrix(counts: list[bytes]) -> np.ndarray:
     """Rows of n-gram counts, from the form in which they are stored."""
     return np.stack([np.frombuffer(c, np.uint16) for c in counts]).astype(np.float32)
@@ -143,7 +163,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
 
 def _untrained() -> LanguageModel:
-    return LanguageModel(np.empty((0, BUCKETS), np.float32), [], np.ones(BUCKETS, np.float32), np.zeros(LENGTH_CLASSES))
+    return LanguageModel(np.empty((0, BUCKETS), np.float32), [], np.ones(BUCKETS, np.float32), np.zeros((0, LENGTH_CLASSES)))
 
 
 def _fit(sample: DataFrame, texts: int) -> LanguageModel:
@@ -162,31 +182,37 @@ def _fit(sample: DataFrame, texts: int) -> LanguageModel:
 
     def centroids_of(part: pd.DataFrame) -> pd.DataFrame:
         # A fixed order of rows makes the clusters the same in every run.
-        found = cluster(unit_rows(np.log1p(_matrix(sorted(part["counts"]))) * idf), CENTROIDS)
+        counts = _matrix(sorted(part["counts"]))
+        rows = unit_rows(np.log1p(counts) * idf)
+        apart = np.arange(len(rows)) % HELD_OUT == 0 if len(rows) >= HELD_OUT * USUAL_TEXTS else np.zeros(len(rows), bool)
+        found = cluster_usual(rows[~apart], CENTROIDS)
+        judged = apart if apart.any() else ~apart
+        least = least_cosines(length_class(counts[judged]), (rows[judged] @ found.T).max(axis=1))
         return pd.DataFrame(
-            {"lang": part["lang"].iloc[0], "place": range(len(found)), "centroid": [c.astype(np.float32).tobytes() for c in found]}
+            {
+                "lang": part["lang"].iloc[0],
+                "place": range(len(found)),
+                "centroid": [c.astype(np.float32).tobytes() for c in found],
+                "least": [least.tobytes()] * len(found),
+            }
         )
 
-    fitted = sample.groupBy("lang").applyInPandas(centroids_of, "lang STRING, place INT, centroid BINARY").toPandas()
+    fitted = sample.groupBy("lang").applyInPandas(centroids_of, "lang STRING, place INT, centroid BINARY, least BINARY").toPandas()
     fitted = fitted.sort_values(["lang", "place"])
     centroids = np.stack([np.frombuffer(c, np.float32) for c in fitted["centroid"]])
-
-    def likeness(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for start in range(0, len(part), BLOCK):
-                counts = _matrix(part["counts"].iloc[start : start + BLOCK])
-                best = (unit_rows(np.log1p(counts) * idf) @ centroids.T).max(axis=1)
-                yield pd.DataFrame({"length": length_class(counts), "cosine": best.astype(float)})
-
-    usual = sample.select("counts").mapInPandas(likeness, "length INT, cosine DOUBLE").groupBy("length").agg(F.min("cosine")).collect()
-    return LanguageModel(centroids, list(fitted["lang"]), idf, _least_cosines(dict(map(tuple, usual))))
+    return LanguageModel(centroids, list(fitted["lang"]), idf, np.stack([np.frombuffer(c, np.float64) for c in fitted["least"]]))
 
 
-def _least_cosines(smallest: dict[int, float]) -> np.ndarray:
-    """Per length class, the cosine below which a text is rejected; a class without texts takes a shorter one's."""
+def least_cosines(lengths: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Per length class, the cosine below which a text is rejected; a class with few texts is joined by shorter ones."""
     least = np.zeros(LENGTH_CLASSES)
     for i in range(LENGTH_CLASSES):
-        least[i] = smallest[i] * REJECT_BELOW if i in smallest else least[max(i - 1, 0)]
+        usual = cosines[:0]
+        for k in range(i, -1, -1):
+            if len(usual) < USUAL_TEXTS:
+                usual = np.concatenate([usual, cosines[lengths == k]])
+        if len(usual):
+            least[i] = REJECT_BELOW * np.quantile(usual, UNUSUAL, method="higher")
     return np.minimum.accumulate(least[::-1])[::-1]
 
 

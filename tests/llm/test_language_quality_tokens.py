@@ -52,6 +52,18 @@ def test_language_of_odd_texts(spark):
     assert {r.f.lang_pred for r in table.select(identify(table["text"], empty, spark).alias("f")).collect()} == {"und"}
 
 
+def test_mislabelled_texts_are_rejected(spark):
+    rnd = random.Random(4)
+    words = "the cat dog sat on mat house and ran to with them from there when they were not at home".split()
+    # Made up for the test: a few texts that carry the wrong language.
+    wrong = ["これは日本語の文章で、学習した言語のどれにも似ていません。" * 3, "zqxj vkqz xxqj wqzk " * 6, "Это предложение написано по-русски. " * 3]
+    texts = [" ".join(rnd.choices(words, k=25)) for _ in range(300)] + wrong
+    table = spark.createDataFrame([(t, "en") for t in texts], "text STRING, lang STRING")
+    model = fit_languages(table)
+    got = {r.text: r.f.accepted for r in table.select("text", identify(table["text"], model, spark).alias("f")).collect()}
+    assert [got[t] for t in wrong] == [False] * 3 and all(got[t] for t in texts[:300])
+
+
 def test_copies_teach_a_language_once(spark):
     texts = [f"the {a} sat on the {b} and ran" for a in ("cat", "dog", "bird") for b in ("mat", "house")]
     once = spark.createDataFrame([(t, "en") for t in texts], "text STRING, lang STRING")
