@@ -1,15 +1,13 @@
-"""Shared fixtures: one local Spark session, the data folders and a line-table builder."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from authtrail.session import prepare
-from authtrail.streaming.jobs import LINE_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +42,3 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def make_lines(spark: SparkSession, values: list[str], source_file: str = "/logs/h1/auth.log-20260202",
-               first_id: int = 1) -> DataFrame:
-    """A line table holding ``values`` in order, one file, arriving a second apart."""
-    start = datetime(2026, 2, 2)
-    rows = [
-        (first_id + i, source_file, i + 1, start + timedelta(seconds=i), v) for i, v in enumerate(values)
-    ]
-    return spark.createDataFrame(rows, LINE_SCHEMA)
-
-
-def header(day: str = "May  3", time: str = "10:00:00", host: str = "gw", proc: str = "sshd[7]") -> str:
-    return f"{day} {time} {host} {proc}: "

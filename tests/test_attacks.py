@@ -10,7 +10,7 @@ from authtrail.operators import attacks
 from authtrail.operators.scaling import fit_scaler
 from authtrail.plans import detect as dt
 from authtrail.plans import ingest as ig
-from conftest import header, make_lines
+from log_lines import header, make_lines
 
 
 def _line(minute: int, what: str, user: str, ip: str, day: str = "May  3", host: str = "gw") -> str:

@@ -13,7 +13,7 @@ from authtrail.functions import syslog as sx
 from authtrail.operators import features as feat
 from authtrail.operators import rules as rl
 from authtrail.plans import ingest as ig
-from conftest import header, make_lines
+from log_lines import header, make_lines
 
 
 @pytest.fixture(scope="module")

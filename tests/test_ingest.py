@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from authtrail.functions import syslog as sx
 from authtrail.plans import ingest as ig
 from authtrail.sources import lines as src
-from conftest import header, make_lines
+from log_lines import header, make_lines
 
 H = header()
 

@@ -10,7 +10,7 @@ import pytest
 
 from authtrail.operators import newcomers as nc
 from authtrail.plans import ingest as ig
-from conftest import header, make_lines
+from log_lines import header, make_lines
 
 
 @pytest.fixture(scope="module")

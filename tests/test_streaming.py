@@ -16,7 +16,7 @@ from authtrail.operators import features as feat
 from authtrail.operators.incremental import FeatureStore
 from authtrail.plans import ingest as ig
 from authtrail.streaming import jobs as stj
-from conftest import make_lines
+from log_lines import make_lines
 
 
 @pytest.fixture(scope="module")
