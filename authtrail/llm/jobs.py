@@ -12,19 +12,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authtrail.llm.alignment import align_tokens
 from authtrail.llm.language import fit_languages, identify
 from authtrail.llm.main_text import extract_main_text
 from authtrail.llm.mixing import mix_sources
 from authtrail.llm.near_duplicates import similar_groups
+from authtrail.llm.packing import pack_documents
 from authtrail.llm.piece_tokenizer import encode_and_decode
 from authtrail.llm.quality import COUNTS, judge_quality
 from authtrail.llm.shards import balanced_shards
+from authtrail.llm.spelling import group_spellings
 from authtrail.llm.url_filter import judge_urls, rule_table
 from authtrail.llm.warc import store_and_read_back
 from authtrail.session import prepare
 
 SHARDS = 40
 MODEL_FILE = "piece_bpe_32k.model"
+BYTE_MODEL_FILE = "byte_bpe_50k.json"
+# Tokens of a training sequence, and the id that ends a document there.
+SEQUENCE_TOKENS = 1024
+SEQUENCE_END = 2
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -96,3 +103,26 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     return encode_and_decode(_table(spark, data_dir, "documents"), path)
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are in all of them.
+
+    ``tokenizer_dir`` holds both vocabularies and defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, BYTE_MODEL_FILE), os.path.join(folder, MODEL_FILE))
+
+
+def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with their usual spellings."""
+    return group_spellings(_table(spark, data_dir, "documents"))
+
+
+def document_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of all tokenized documents and their places in as few training sequences as possible.
+
+    ``tokenizer_path`` defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL_FILE)
+    return pack_documents(_table(spark, data_dir, "documents"), path, SEQUENCE_TOKENS, SEQUENCE_END)

@@ -128,7 +128,7 @@ def cluster_usual(rows: np.ndarray, k: int) -> np.ndarray:
 
 def _matrix(counts: list[bytes]) -> np.ndarray:
     """Rows of n-gram counts, from the form in which they are stored."""
-    return np.stack([np.frombuffer(c, np.uint16) for c in counts]).astype(np.float32)
+    return np.stack([np.frombuffer(c, np.uint32) for c in counts]).astype(np.float32)
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -152,7 +152,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         found = (ngram_counts(t) for t in texts)
-        return pd.Series([None if c is None else np.minimum(c, 65535).astype(np.uint16).tobytes() for c in found])
+        return pd.Series([None if c is None else c.astype(np.uint32).tobytes() for c in found])
 
     chosen = usable.where(part < SAMPLE_PER_LANGUAGE).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     chosen = chosen.select("lang", counted("text").alias("counts"))
@@ -173,7 +173,7 @@ def _fit(sample: DataFrame, texts: int) -> LanguageModel:
         held = np.zeros(BUCKETS, np.int64)
         for part in parts:
             for counts in part["counts"]:
-                held += np.frombuffer(counts, np.uint16) > 0
+                held += np.frombuffer(counts, np.uint32) > 0
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "texts": held})
 
     held = sample.select("counts").mapInPandas(holders, "bucket INT, texts BIGINT").groupBy("bucket").agg(F.sum("texts").alias("texts"))
