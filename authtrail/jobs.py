@@ -28,12 +28,14 @@ from authtrail.operators import verdict as vd
 from authtrail.operators.quantiles import approx_percentiles, exact_percentiles
 from authtrail.operators.scaling import fit_scaler, scaler_table, standardize
 from authtrail.plans import detect as dt
+from authtrail.plans import formats as fm
 from authtrail.plans import ingest as ig
 from authtrail.session import cut_lineage, prepare, work_path
 from authtrail.sources import lines as src
 from authtrail.sources import params as prm
 from authtrail.sources import reputation as repu
 from authtrail import streaming as st
+from authtrail.streaming import daily as std
 from authtrail.streaming import jobs as stj
 
 FROZEN_VERSION = "ae-2026w05"
@@ -138,6 +140,25 @@ def ingest_events_table(
     return ig.ingest_events_table(_lines(spark, data_dir, log_paths), output or work_path(spark, "events"), year)
 
 
+def ingest_mixed_formats(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    year: int = fm.YEAR,
+    output: str | None = None,
+    log_paths: str | Sequence[str] | None = None,
+) -> DataFrame:
+    """Classic syslog lines, ISO-stamped ones and firewall blocks to one stored events table.
+
+    Lines of no known format are stored beside the events; ``quarantined_lines`` of the stored path reads them.
+    """
+    return fm.ingest_mixed_formats(_lines(spark, data_dir, log_paths), output or work_path(spark, "mixed-events"), year)
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of no known format that ``ingest_mixed_formats`` stored at ``path``, unchanged."""
+    return fm.quarantined_lines(spark, path)
+
+
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.dedupe_redelivered_lines(_lines(spark, data_dir))
 
@@ -765,6 +786,22 @@ def stream_ip_features(
     return inc.FeatureStore(spark, store_dir).table()
 
 
+def stream_ip_features_windowed(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT.year,
+    late_hours: int = 96,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the lines into the profile of every address and event day; return the profiles, open days included."""
+    sink, checkpoint = _stream_dirs(spark, "stream-daily-features", sink, checkpoint)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
+    st.run_to_end(std.start_daily_features(lines, sink, checkpoint, year, late_hours, available_now=True))
+    return std.read_daily_features(spark, sink)
+
+
 def stream_window_rule_alerts(
     spark: SparkSession,
     data_dir: str,

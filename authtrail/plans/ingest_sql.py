@@ -130,3 +130,44 @@ FROM (SELECT DISTINCT hostname FROM monitored_hosts) WHERE hostname NOT IN (SELE
 HOST_DAILY_COUNTS_SQL = f"""WITH {EVENTS_CTE}
 SELECT host, CAST(timestamp AS DATE) AS day, event_type, CAST(count(*) AS BIGINT) AS events
 FROM events GROUP BY ALL"""
+
+# An ISO stamp instead of the classic one; a classic stamp before a kernel message that holds a firewall's mark.
+ISO_STAMP_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})"
+ISO_RE = rf"^({ISO_STAMP_RE}){_S}({_NS}+){_S}({_NS}+)\[({_D}+)\]:{_S}([^\n]+)"
+FIREWALL_RE = rf"^({_W}+{_S}+{_D}+{_S}[{_D}:]+){_S}({_NS}+){_S}(kernel):{_S}([^\n]*\[UFW BLOCK\][^\n]*)"
+
+MIXED_EVENTS_SQL = f"""WITH {LINES_CTE},
+known AS (
+  SELECT line_id, source_file, line_no, 'syslog' AS format, {_time(f"regexp_extract(line, '{LINE_RE}', 1)", 2026)} AS timestamp,
+         regexp_extract(line, '{LINE_RE}', ['stamp', 'host', 'process', 'pid', 'message']) AS r
+  FROM lines WHERE regexp_matches(line, '{LINE_RE}')
+  UNION ALL
+  SELECT line_id, source_file, line_no, 'iso', try_cast(regexp_extract(line, '{ISO_RE}', 1) AS TIMESTAMPTZ) AT TIME ZONE 'UTC',
+         regexp_extract(line, '{ISO_RE}', ['stamp', 'host', 'process', 'pid', 'message'])
+  FROM lines WHERE regexp_matches(line, '{ISO_RE}')
+)
+SELECT line_id, source_file, line_no, format, timestamp, r.host, r.process, r.pid, r.message,
+       NULLIF(regexp_extract(r.message, '{IP_RE}', 1), '') AS source_ip,
+       CASE WHEN strpos(r.message, 'Disconnected from') > 0 THEN 'disconnected'
+            WHEN strpos(r.message, 'Invalid user') > 0 THEN 'invalid_user'
+            WHEN strpos(r.message, 'Accepted password for') > 0
+              OR strpos(r.message, 'Accepted publickey for') > 0 THEN 'successful_login'
+            WHEN strpos(r.message, 'Failed password for') > 0 THEN 'failed_login'
+            ELSE 'other' END AS event_type
+FROM known
+UNION ALL
+SELECT line_id, source_file, line_no, 'firewall', {_time(f"regexp_extract(line, '{FIREWALL_RE}', 1)", 2026)},
+       regexp_extract(line, '{FIREWALL_RE}', 2), 'kernel', NULL, regexp_extract(line, '{FIREWALL_RE}', 4),
+       NULLIF(regexp_extract(regexp_extract(line, '{FIREWALL_RE}', 4), ' SRC=({_NS}*)', 1), ''), 'firewall_block'
+FROM lines WHERE regexp_matches(line, '{FIREWALL_RE}') AND NOT regexp_matches(line, '{LINE_RE}')"""
+
+DAILY_FEATURES_SQL = f"""WITH {EVENTS_CTE}
+SELECT source_ip, CAST(timestamp AS DATE) AS day,
+       count(*) FILTER (WHERE event_type = 'failed_login') AS failed_count,
+       count(*) FILTER (WHERE event_type = 'successful_login') AS success_count,
+       count(*) FILTER (WHERE event_type = 'invalid_user') AS invalid_user_count,
+       count(DISTINCT username) AS unique_users_tried,
+       count(*) / greatest(epoch(max(timestamp) - min(timestamp)) / 60, 1) AS attempt_rate,
+       count(*) FILTER (WHERE event_type = 'failed_login') / greatest(
+         count(*) FILTER (WHERE event_type IN ('failed_login', 'successful_login', 'invalid_user')), 1) AS failed_ratio
+FROM events WHERE source_ip IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL"""

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 # Whether Spark deletes the shuffle files of a query as soon as the query has ended.
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How much text goes to a Python worker at once.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Applications whose Python workers have been sent this package.
 _SHIPPED: set[str] = set()
 
@@ -42,10 +44,14 @@ def prepare(spark: SparkSession) -> None:
     """Session settings every job relies on.
 
     Syslog times carry no zone and are read as UTC, so the session time zone
-    is UTC; the checkpoint folder is resolved once.
+    is UTC; the checkpoint folder is resolved once. Python workers get small
+    batches, so that long texts don't fill their memory, unless the session
+    sets another size.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     checkpoint_dir(spark)
     ship_package(spark)
 

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The part of a reputation response that is used: data.abuseConfidenceScore.
-RESPONSE_SCHEMA = "array<struct<data: struct<abuseConfidenceScore: int>>>"
+# A response with the digest of its text behind it. Of the response only data.abuseConfidenceScore is used.
+RESPONSE_SCHEMA = "struct<response: struct<data: struct<abuseConfidenceScore: int>>, digest: string>"
 
 
 def abuse_score(body: str = "body", http_status: str = "http_status"):
     """Abuse score of a response; null unless status 200 and a whole-number score.
 
-    The body is read as the only element of a list: a parser stops after the
-    first value of a text, and so would accept one with anything behind it. An
-    integer schema rejects quoted or fractional values.
+    A parser stops after the first value of a text, and so would accept one with
+    anything behind it. The body is therefore read as a field of an object that
+    ends with the body's digest: only a body that is a whole value leaves that
+    field readable, and no body can hold its own digest. An integer schema
+    rejects quoted or fractional values.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), RESPONSE_SCHEMA)
-    alone = (F.col(http_status) == 200) & (F.size(parsed) == 1)
-    return F.when(alone, F.get(parsed, F.lit(0))["data"]["abuseConfidenceScore"]).cast("int")
+    digest = F.sha2(F.col(body), 256)
+    parsed = F.from_json(F.concat(F.lit('{"response":'), F.col(body), F.lit(',"digest":"'), digest, F.lit('"}')), RESPONSE_SCHEMA)
+    whole = (F.col(http_status) == 200) & (parsed["digest"] == digest)
+    return F.when(whole, parsed["response"]["data"]["abuseConfidenceScore"]).cast("int")
 
 
 def reputation_score(feed: DataFrame) -> DataFrame:

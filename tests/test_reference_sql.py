@@ -25,6 +25,8 @@ CASES = [
     ("extract_username", iq.USERNAMES_SQL),
     ("normalize_events", iq.EVENTS_SQL),
     ("ingest_events_table", iq.EVENTS_TABLE_SQL),
+    ("ingest_mixed_formats", iq.MIXED_EVENTS_SQL),
+    ("stream_ip_features_windowed", iq.DAILY_FEATURES_SQL),
     ("events_with_ip", iq.EVENTS_WITH_ADDRESS_SQL),
     ("events_without_ip", iq.EVENTS_WITHOUT_ADDRESS_SQL),
     ("dedupe_redelivered_lines", iq.FIRST_DELIVERIES_SQL),

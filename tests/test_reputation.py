@@ -26,6 +26,17 @@ def test_scores(spark):
     assert got == {1: 87, 2: 0, 3: None, 4: None, 5: None, 6: None, 7: None, 8: None}
 
 
+def test_only_whole_json_values_have_scores(spark):
+    score = '{"data":{"abuseConfidenceScore":50}}'
+    broken = [
+        score + "] <html>", score + "}", score + " 1", score + ',"digest":"x"}', score + ',"digest":"', "[" + score, score[:-1], score + score, "", " ",
+    ]
+    valid = [f" {score}\n", '{"data":{"abuseConfidenceScore":50},"digest":"x","response":1}', '{"other":"}],","data":{"abuseConfidenceScore":50}}']
+    rows = [(i, "a", T0, 200, body) for i, body in enumerate(broken + valid)]
+    got = {r.fetch_id: r.abuse_score for r in repu.reputation_score(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: 50 if i >= len(broken) else None for i in range(len(rows))}
+
+
 def test_newest_response_wins_even_when_it_failed(spark):
     rows = [
         (1, "a", T0, 200, '{"data": {"abuseConfidenceScore": 40}}'),
