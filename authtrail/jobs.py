@@ -814,14 +814,12 @@ def stream_window_rule_alerts(
 ) -> DataFrame:
     """Hourly rule alerts over the stream, plus the windows still open at its end."""
     sink, checkpoint = _stream_dirs(spark, "stream-window-alerts", sink, checkpoint)
-    path = _line_source(spark, data_dir)
-    lines = st.line_stream(spark, path, max_files_per_trigger)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
     st.run_to_end(
         st.start_window_rule_alerts(lines, sink, checkpoint, year, window, delay, available_now=True)
     )
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
-    table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
-    return emitted.unionByName(stj.open_window_alerts(table, stj.final_watermark(spark, checkpoint), year, window))
+    return emitted.unionByName(stj.open_window_alerts(spark, checkpoint))
 
 
 def stream_session_rule_alerts(
@@ -836,14 +834,12 @@ def stream_session_rule_alerts(
 ) -> DataFrame:
     """Rule alerts per burst of activity over the stream, plus bursts still open at its end."""
     sink, checkpoint = _stream_dirs(spark, "stream-session-alerts", sink, checkpoint)
-    path = _line_source(spark, data_dir)
-    lines = st.line_stream(spark, path, max_files_per_trigger)
+    lines = st.line_stream(spark, _line_source(spark, data_dir), max_files_per_trigger)
     st.run_to_end(
         st.start_session_rule_alerts(lines, sink, checkpoint, year, gap, delay, available_now=True)
     )
     emitted = spark.read.schema(stj.SESSION_ALERT_SCHEMA).parquet(sink)
-    table = spark.read.schema(stj.LINE_SCHEMA).parquet(path)
-    return emitted.unionByName(stj.open_session_alerts(table, stj.final_watermark(spark, checkpoint), year, gap))
+    return emitted.unionByName(stj.open_session_alerts(spark, checkpoint))
 
 
 def stream_saved_model_alerts(

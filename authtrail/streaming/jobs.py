@@ -14,7 +14,6 @@ started again with the same checkpoint neither loses nor repeats a batch:
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from authtrail.session import prepare
 from authtrail.sources.params import SavedModel
 
 LINE_SCHEMA = "line_id BIGINT, source_file STRING, line_no BIGINT, received_at TIMESTAMP, value STRING"
+_COUNT_FIELDS = "failed_count: bigint, success_count: bigint, invalid_user_count: bigint"
 ALERT_COLUMNS = ("source_ip", "window_start", "failed_count", "invalid_user_count", "failed_ratio")
 ALERT_SCHEMA = (
     "source_ip STRING, window_start TIMESTAMP, failed_count BIGINT, invalid_user_count BIGINT, "
@@ -191,36 +191,16 @@ def start_window_rule_alerts(
     return _trigger(writer, available_now, interval).start(sink)
 
 
-def final_watermark(spark: SparkSession, checkpoint: str) -> datetime | None:
-    """The (shifted) event-time watermark that a finished query reached, over all its runs.
+def open_window_alerts(spark: SparkSession, checkpoint: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Alerts of the windows that a stopped query still holds open, over the events they have so far.
 
-    It is read from the query's checkpoint, so it is also known after a
-    restart that found nothing new to do.
+    They are read from the query's state, which has a row for each open window, so no line is parsed again. At the
+    end of the input they are final and complete the emitted ones.
     """
-    mark = F.get_json_object("value", "$.batchWatermarkMs").cast("bigint")
-    # Lines of the log that aren't JSON (its version) give null.
-    latest = spark.read.text(os.path.join(checkpoint, "offsets")).agg(F.max(mark)).first()[0]
-    return datetime.fromtimestamp(latest / 1000, timezone.utc) if latest else None
-
-
-def open_window_alerts(
-    lines: DataFrame,
-    after: datetime | None,
-    year: int = DEFAULT.year,
-    window: str = "1 hour",
-    cfg: DetectorConfig = DEFAULT,
-) -> DataFrame:
-    """Alerts of the windows still open when the input ended, from the lines as a table.
-
-    Windows ending after the watermark ``after`` (on the shifted event time,
-    as ``final_watermark`` reports it) have not been emitted by the stream; at
-    the end of the input they are final, so they are computed over all their
-    events and added to the emitted ones.
-    """
-    counts = window_counts(_timed_events(lines, year), window)
-    if after is not None:
-        counts = counts.where(F.col("w.end") > F.lit(after))
-    return rule_alert_rows(counts, cfg)
+    state = spark.read.format("statestore").load(checkpoint)
+    # All counts have one name there, in the order of count_columns; a cast names fields by position.
+    counts = F.col("value").cast(f"struct<{_COUNT_FIELDS}>")
+    return rule_alert_rows(state.select("key.source_ip", F.col("key.window").alias("w"), counts.alias("c")).select("source_ip", "w", "c.*"), cfg)
 
 
 def session_counts(ev: DataFrame, gap: str) -> DataFrame:
@@ -260,18 +240,11 @@ def start_session_rule_alerts(
         spark.conf.set(MERGE_SESSIONS, before)
 
 
-def open_session_alerts(
-    lines: DataFrame,
-    after: datetime | None,
-    year: int = DEFAULT.year,
-    gap: str = "30 minutes",
-    cfg: DetectorConfig = DEFAULT,
-) -> DataFrame:
-    """Alerts of the sessions still open when the input ended (ending after ``after``)."""
-    counts = session_counts(_timed_events(lines, year), gap)
-    if after is not None:
-        counts = counts.where(F.col("s.end") > F.lit(after))
-    return session_alert_rows(counts, cfg)
+def open_session_alerts(spark: SparkSession, checkpoint: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Alerts of the sessions that a stopped query still holds open, from its state like ``open_window_alerts``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    session = f"struct<source_ip: string, s: struct<start: timestamp, end: timestamp>, {_COUNT_FIELDS}, events: bigint>"
+    return session_alert_rows(state.select(F.col("value").cast(session).alias("v")).select("v.*"), cfg)
 
 
 def session_alert_rows(counts: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:

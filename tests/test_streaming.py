@@ -14,6 +14,7 @@ from authtrail import jobs
 from authtrail import streaming as st
 from authtrail.operators import features as feat
 from authtrail.operators.incremental import FeatureStore
+from authtrail.operators.rules import rule_columns
 from authtrail.plans import ingest as ig
 from authtrail.streaming import jobs as stj
 from log_lines import make_lines
@@ -38,6 +39,15 @@ def _cuts(lines):
     return [1, hi // 3, 2 * hi // 3, hi]
 
 
+def batch_alerts(lines):
+    """The alerts of all hours, computed over the lines as a table."""
+    events = ig.events_with_ip(ig.events(lines)).where("timestamp IS NOT NULL")
+    counts = events.groupBy("source_ip", F.date_trunc("hour", "timestamp").alias("window_start")).agg(*feat.count_columns())
+    ratio = feat.failed_ratio(F.col("failed_count"), F.col("success_count"), F.col("invalid_user_count"))
+    broken = rule_columns()["rule"]
+    return counts.withColumn("failed_ratio", ratio).where(broken).select(*stj.ALERT_COLUMNS)
+
+
 def test_event_ingest_survives_restart(spark, odd_lines, tmp_path):
     land, sink, ck = str(tmp_path / "land"), str(tmp_path / "events"), str(tmp_path / "ck")
     c = _cuts(odd_lines)
@@ -75,8 +85,8 @@ def test_window_alerts_match_batch_in_one_batch(spark, odd_lines, tmp_path):
     _land(odd_lines, land, c[0], c[3], "all.parquet")
     st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land), sink, ck, available_now=True))
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
-    got = emitted.unionByName(stj.open_window_alerts(odd_lines, stj.final_watermark(spark, ck)))
-    expected = stj.open_window_alerts(odd_lines, None)
+    got = emitted.unionByName(stj.open_window_alerts(spark, ck))
+    expected = batch_alerts(odd_lines)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
     starts = got.select(F.minute("window_start").alias("m"), F.second("window_start").alias("s")).distinct()
@@ -91,8 +101,8 @@ def test_window_alerts_only_drop_late_events(spark, odd_lines, tmp_path):
     st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land, 1), sink, ck, available_now=True))
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
     got = {(r.source_ip, r.window_start): r for r in emitted.unionByName(
-        stj.open_window_alerts(odd_lines, stj.final_watermark(spark, ck))).collect()}
-    full = {(r.source_ip, r.window_start): r for r in stj.open_window_alerts(odd_lines, None).collect()}
+        stj.open_window_alerts(spark, ck)).collect()}
+    full = {(r.source_ip, r.window_start): r for r in batch_alerts(odd_lines).collect()}
     for k, r in got.items():
         # Streaming can only leave late events out, never add any.
         if k in full:
@@ -129,6 +139,13 @@ def test_only_events_two_hours_late_are_left_out(spark, tmp_path):
         _land(make_lines(spark, values, first_id=1000 * i + 1), land, 0, 10_000, f"{i}.parquet")
     st.run_to_end(st.start_window_rule_alerts(st.line_stream(spark, land, 1), sink, ck, available_now=True))
     emitted = spark.read.schema(stj.ALERT_SCHEMA).parquet(sink)
-    table = spark.read.schema(stj.LINE_SCHEMA).parquet(land)
-    rows = emitted.unionByName(stj.open_window_alerts(table, stj.final_watermark(spark, ck))).collect()
+    rows = emitted.unionByName(stj.open_window_alerts(spark, ck)).collect()
     assert {r.window_start.hour: r.failed_count for r in rows} == {8: 60, 9: 61, 10: 60, 11: 2}
+
+
+def test_open_sessions_come_from_state(spark, tmp_path):
+    values = [f"May  3 08:{m:02}:00 gw sshd[7]: Failed password for root from 203.0.113.9 port 22 ssh2" for m in range(9)]
+    values += ["May  3 08:09:00 gw sshd[7]: Invalid user x from 203.0.113.9", "May  3 08:10:00 gw sshd[7]: Accepted password for x from 203.0.113.9"]
+    _land(make_lines(spark, values), str(tmp_path / "syslog_lines.parquet"), 0, 100, "a.parquet")
+    rows = jobs.stream_session_rule_alerts(spark, str(tmp_path)).collect()
+    assert [(r.failed_count, r.success_count, r.invalid_user_count, r.events) for r in rows] == [(9, 1, 1, 11)]
