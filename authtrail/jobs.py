@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, FEATURES, DetectorConfig
 from authtrail.functions import syslog as sx
+from authtrail.operators import as_of
 from authtrail.operators import attacks as atk
 from authtrail.operators import features as feat
 from authtrail.operators import incremental as inc
+from authtrail.operators import networks as net
 from authtrail.operators import newcomers as nc
 from authtrail.operators import report as rep
 from authtrail.operators import rules as rl
@@ -270,6 +272,12 @@ def rule_flags(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) ->
     return rl.rule_flags(ip_features(spark, data_dir, year))
 
 
+def attacks_by_network(spark: SparkSession, data_dir: str, networks: DataFrame, year: int = DEFAULT.year) -> DataFrame:
+    """Attacks summed up per network of a list (a table with the column ``network``, such as ``10.4.0.0/14``)."""
+    profiles = feat.ip_features(_with_ip(spark, data_dir, year)).withColumn("rule", rl.any_rule())
+    return net.attacks_by_network(profiles, networks)
+
+
 def rule_violators(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) -> DataFrame:
     return rl.rule_violators(ip_features(spark, data_dir, year))
 
@@ -632,6 +640,14 @@ def latest_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return repu.latest_reputation(_feed(spark, data_dir))
 
 
+def reputation_at_event_time(spark: SparkSession, data_dir: str, year: int = fm.YEAR) -> DataFrame:
+    """Every event with what the reputation feed said about its address at that moment.
+
+    The feed carries real years, so syslog stamps need the right ``year``.
+    """
+    return as_of.reputation_at_event_time(_events(spark, data_dir, year), _feed(spark, data_dir))
+
+
 def enrich_reputation(
     spark: SparkSession, data_dir: str, version: str = FROZEN_VERSION, p: float = 60, year: int = DEFAULT.year
 ) -> DataFrame:

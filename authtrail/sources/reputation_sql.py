@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from authtrail.plans.ingest_sql import EVENTS_CTE
+
 _SCORE_PATH = "'$.data.abuseConfidenceScore'"
 # A whole-number score of a status-200 response that is valid JSON; otherwise null.
 _SCORE = (
@@ -15,3 +17,11 @@ NEWEST_RESPONSES_SQL = f"""SELECT source_ip, fetch_id, fetched_at, http_status,
   SELECT *, row_number() OVER (PARTITION BY source_ip ORDER BY fetched_at DESC, fetch_id DESC) AS k
   FROM ip_reputation
 ) WHERE k = 1"""
+
+# The response of an address with the latest time up to each event's; syslog stamps are read as of 2026.
+EVENT_TIME_RESPONSES_SQL = f"""WITH {EVENTS_CTE.replace("make_timestamp(1900", "make_timestamp(2026")},
+responses AS (SELECT fetch_id, source_ip, fetched_at::TIMESTAMP AS fetched_at, {_SCORE} AS abuse_score FROM ip_reputation)
+SELECT e.line_id, e.timestamp, e.source_ip, e.event_type, r.fetch_id, r.fetched_at, r.abuse_score
+FROM events e LEFT JOIN responses r ON r.source_ip = e.source_ip AND r.fetched_at <= e.timestamp
+WHERE e.source_ip IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY e.line_id ORDER BY r.fetched_at DESC NULLS LAST, r.fetch_id DESC) = 1"""

@@ -50,6 +50,7 @@ CASES = [
     ("top_targeted_usernames", fq.TOP_USERNAMES_SQL),
     ("feature_scaler_stats", fq.SCALER_STATS_SQL),
     ("reputation_score", rq.RESPONSE_SCORES_SQL),
+    ("reputation_at_event_time", rq.EVENT_TIME_RESPONSES_SQL),
     ("latest_reputation", rq.NEWEST_RESPONSES_SQL),
 ]
 
