@@ -19,6 +19,8 @@ PIECE_RATE = 8.0
 TERMS = 80
 # Source tables up to this many rows are sent to every task; larger ones are shuffled.
 BROADCAST_SOURCES = 20_000
+# Mean number of copies that a document gets at most, however small its source is.
+MOST_COPIES = 10_000.0
 
 
 def source_rates(
@@ -27,12 +29,15 @@ def source_rates(
     epochs: float = 1.0,
     source_col: str = "source",
     text_col: str = "text",
+    most_copies: float = MOST_COPIES,
 ) -> DataFrame:
     """The mean number of copies per document that brings each source to its weight.
 
     The mixture has ``epochs`` times the text of the input. Weights are
     relative; a source without one is left out of the mixture. Without
-    ``weights`` all sources weigh the same. Columns: source, weight, rate.
+    ``weights`` all sources weigh the same. No rate exceeds ``most_copies``: a
+    source too small for its weight gets that many, and the others share what it
+    leaves. Columns: source, weight, rate.
     """
     totals = documents.groupBy(F.col(source_col).alias("source")).agg(
         F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).alias("bytes")
@@ -46,9 +51,18 @@ def source_rates(
     all_weights = weighted.agg(F.sum("weight")).first()[0] or 1.0
     all_bytes = totals.agg(F.sum("bytes")).first()[0] or 0
     share = F.col("weight") / all_weights
-    return weighted.select(
-        "source", share.alias("weight"), (share * float(epochs) * all_bytes / F.col("bytes")).alias("rate")
-    )
+    size = free = float(epochs) * all_bytes
+    while True:
+        # ``free`` is what the mixture would have if no source were at the limit; it grows until the size is right.
+        rate = share * free / F.col("bytes")
+        sums = weighted.agg(
+            F.sum(F.when(rate > most_copies, F.col("bytes") * most_copies)).alias("limited"),
+            F.sum(F.when(rate <= most_copies, share)).alias("share"),
+        ).first()
+        wanted = (size - (sums["limited"] or 0)) / (sums["share"] or 1)
+        if not sums["limited"] or not sums["share"] or wanted <= free * (1 + 1e-9):
+            return weighted.select("source", share.alias("weight"), F.least(rate, F.lit(float(most_copies))).alias("rate"))
+        free = wanted
 
 
 def copies(key: Column, pieces: Column, cumulative: Column) -> Column:
@@ -70,6 +84,7 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    most_copies: float = MOST_COPIES,
 ) -> DataFrame:
     """Documents repeated to the target weights, in a global random order.
 
@@ -78,6 +93,7 @@ def mix_sources(
 
     - A null source is a source of its own, under the key None in ``weights``.
     - A null or empty text counts as one byte, so a source of empty texts has a finite rate.
+    - Documents have at most ``most_copies`` copies on average (see ``source_rates``).
     - Repeated rows draw the same number; rows that differ in id or text draw independently.
     - Columns named copy or shuffle_key are replaced. An empty table gives no rows.
     """
@@ -94,7 +110,7 @@ def mix_sources(
         lambda s: s["all"],
     )
     rates = (
-        source_rates(documents, weights, epochs, source_col, text_col)
+        source_rates(documents, weights, epochs, source_col, text_col, most_copies)
         .withColumn("pieces", F.greatest(F.lit(1), F.ceil(F.col("rate") / PIECE_RATE)).cast("int"))
         .select(F.col("source").alias("mix_source"), "pieces", chances.alias("cumulative"))
     )

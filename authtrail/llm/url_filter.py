@@ -65,17 +65,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .select(
             F.concat("rule_host", "rule_path").alias("rule"),
             F.length("rule_host").alias("host_length"),
+            F.size(F.split("rule_host", r"\.")).alias("labels"),
             F.length("rule_path").alias("path_length"),
             "verdict",
         )
         .withColumn("rule_digest", F.sha2("rule", 256))
         .withColumn("key", F.substring("rule_digest", 1, KEY_DIGITS))
     )
-    # Few values, whatever the number of rules: one per distinct length of a rule's path.
+    # Few values, whatever the number of rules: one per distinct length of a rule's path or host.
     lengths = [r[0] for r in known.select("path_length").distinct().collect()]
+    labels = [r[0] for r in known.select("labels").distinct().collect()]
     # Equal URLs are judged once; the verdict goes back to their rows at the end.
     urls = judged.select("host", "path").where("host <> ''").distinct()
-    matches = _expressions(urls, lengths).join(_sized(known), "key").where("digest = rule_digest")
+    matches = _expressions(urls, labels, lengths).join(_sized(known), "key").where("digest = rule_digest")
     best = matches.groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")).alias("best")
     )
@@ -90,12 +92,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     )
 
 
-def _expressions(urls: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per URL and expression that a rule could be written as, with its digest."""
+def _expressions(urls: DataFrame, label_counts: list[int], lengths: list[int]) -> DataFrame:
+    """One row per URL and expression that a rule could be written as, with its digest.
+
+    Only host suffixes of as many labels as some rule has are tried, so hosts with very many dots cost no more.
+    """
     labels = F.split("host", r"\.")
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))),
+        F.filter(F.array(*map(F.lit, label_counts)).cast("array<int>"), lambda n: n <= F.size(labels)),
+        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
     )
     starts = F.transform(
         F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path")),

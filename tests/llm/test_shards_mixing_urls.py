@@ -102,3 +102,20 @@ def test_url_verdicts(spark):
     assert [tuple(r)[2:] for r in got] == [plain_verdict(u) for u in urls * 2]
     assert judge_urls(pages.limit(0), rule_table(spark, RULES)).count() == 0
     assert {r.verdict for r in judge_urls(pages, rule_table(spark, RULES).limit(0), default="block").collect()} == {"block"}
+
+
+def test_tiny_sources_stop_at_the_limit_and_leave_their_weight(spark):
+    documents = spark.createDataFrame([(1, "", "tiny"), (2, "x" * 99, "small"), (3, "x" * 99_999, "a"), (4, "x" * 99_999, "b")], "doc_id LONG, text STRING, source STRING")
+    rates = {r.source: r.rate for r in source_rates(documents, most_copies=50).collect()}
+    size = 1 + 100 + 200_000
+    assert rates["tiny"] == rates["small"] == 50
+    assert rates["a"] == pytest.approx((size - 50 * 101) / 2 / 100_000) == rates["b"]
+    assert mix_sources(documents.where("doc_id IN (1, 3)")).where("source = 'tiny'").count() < 11_000
+
+
+def test_hosts_with_many_dots(spark):
+    host = "a." * 100_000
+    pages = spark.createDataFrame([(1, f"http://{host}example.org/es/x"), (2, f"http://{host}/x"), (3, "http://org")], "page_id LONG, url STRING")
+    rules = rule_table(spark, [("block", "example.org", "/es/"), ("allow", "org", "")])
+    found = {r.page_id: r.rule for r in judge_urls(pages, rules).collect()}
+    assert found == {1: "example.org/es/", 2: None, 3: "org"}
