@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.functions.ipv4 import ipv4_to_long
+from authtrail.session import cut_lineage
 
 
 def network_start(number: Column, length: Column) -> Column:
@@ -28,17 +29,20 @@ def attacks_by_network(profiles: DataFrame, networks: DataFrame) -> DataFrame:
     An address is looked up by its prefix of every length in the list, at most 33, so networks aren't compared with
     addresses one by one.
     """
-    parts = F.split("network", "/")
-    length = F.get(parts, 1).cast("int")
-    listed = networks.select(network_start(ipv4_to_long(F.get(parts, 0)), length).alias("start"), length.alias("length")).distinct()
+    # Numbers are columns of their own, so that their texts are taken apart once.
+    parts = networks.distinct().withColumn("parts", F.split("network", "/"))
+    listed = parts.select(ipv4_to_long(F.get("parts", F.lit(0))).alias("number"), F.get("parts", F.lit(1)).cast("int").alias("length"))
+    listed = listed.select(network_start(F.col("number"), F.col("length")).alias("start"), "length").distinct()
+    listed = cut_lineage(listed, "networks")
     lengths = sorted(r[0] for r in listed.select("length").distinct().collect())
-    number = ipv4_to_long("source_ip")
-    tried = profiles.withColumn("length", F.explode(F.array(*map(F.lit, lengths)) if lengths else F.array(F.lit(None).cast("int"))))
-    tried = tried.withColumn("start", network_start(number, F.col("length")))
-    held = tried.join(listed.withColumn("listed", F.col("length")), ["start", "length"], "left")
     columns = ["source_ip", "failed_count", "invalid_user_count", "rule"]
-    best = held.groupBy(*columns).agg(F.max("listed").alias("length"))
-    named = best.withColumn("network", network_text(network_start(number, F.col("length")), F.col("length")))
+    tried = profiles.select(*columns, ipv4_to_long("source_ip").alias("number"))
+    tried = tried.withColumn("length", F.explode(F.array(*map(F.lit, lengths)) if lengths else F.array(F.lit(None).cast("int"))))
+    tried = tried.withColumn("start", network_start(F.col("number"), F.col("length")))
+    held = tried.join(listed.withColumn("listed", F.col("length")), ["start", "length"], "left")
+    best = held.groupBy(*columns, "number").agg(F.max("listed").alias("length"))
+    named = best.withColumn("start", network_start(F.col("number"), F.col("length")))
+    named = named.withColumn("network", network_text(F.col("start"), F.col("length")))
     return named.groupBy("network").agg(
         F.count("*").alias("source_ips"),
         F.sum("failed_count").alias("failed_count"),
