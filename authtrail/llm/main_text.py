@@ -3,14 +3,19 @@
 Markup is stripped to lines, one per block of the page, without menus, adverts
 and other page furniture. The text lengths of a few neighbouring lines are
 summed. Where the sum dives the text is cut, and of the stretches between, those
-in which the sum surges are the main text. Links count as empty, and text that
-the page marks as its main text counts several times.
+in which the sum surges are the main text. Links count as empty. Text that the
+page marks as its main text counts several times, and text beside it only if it
+is so much longer that the mark must mean something else, such as a teaser.
+
+Pages are read once from start to end, so time grows with their length even
+where markup is broken.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -26,6 +31,8 @@ SURGE = 80
 DIVE = 10
 # How often text inside a main element counts. Even lines of one letter then stay above the dive.
 MARKED_WEIGHT = 4
+# How many times longer than all marked text other text must be to count as main text beside it.
+CARRIED_BY_OTHERS = 32
 
 # Elements that begin and end a line of text.
 BLOCKS = frozenset(
@@ -47,15 +54,39 @@ FURNITURE_NAMES = frozenset(
     "recommendations recommended related replies reply respond search share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription teaser toolbar topbar widget widgets".split()
 )
+# Of these, words that also name subjects. Inside a main element they need company from PART_NAMES, or none.
+SUBJECT_NAMES = frozenset(
+    "copyright dialog discussion form legal login menu notice notices promotion recommendations recommended related replies "
+    "reply respond search share sharing social".split()
+)
+# Words for parts of a page, which say nothing about its subject.
+PART_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons container content contents field group icons inner item "
+    "items link links list main media module more outer page pages panel post posts row section site stories story top topics "
+    "wrap wrapper".split()
+)
 # With one of these an element only says that it stands beside furniture.
 BESIDE = frozenset("has with no without".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<!--.*?(?:-->|\Z)|<[!?][^>]*+>""", re.S)
+# Quotes count only after "=", so a stray one doesn't hide the end of a tag.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Tag:
+    """A tag, or anything else that isn't text (with an empty name), and the part of the page that it takes up."""
+
+    start: int
+    end: int
+    name: str = ""
+    closing: bool = False
+    attributes: str = ""
+
+
 @dataclass
 class Line:
     """Text of one block; ``linked`` is the length of its links, ``marked`` whether it is inside a main element."""
@@ -79,14 +110,88 @@ def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     for value in f"{found.get('class', '')} {found.get('id', '')}".split():
         names = set(_NAME.findall(value))
-        if names & FURNITURE_NAMES and not names & BESIDE:
+        found_names = names & FURNITURE_NAMES
+        if in_main and found_names <= SUBJECT_NAMES and names - found_names - PART_NAMES:
+            continue
+        if found_names and not names & BESIDE:
             return True
     return False
 
 
+def page_tags(page: str) -> list[Tag]:
+    """Everything on the page that isn't text, in page order: tags, comments, and whole scripts and the like."""
+    tags: list[Tag] = []
+    pattern, last, position = _TAG, page.rfind(">"), page.find("<")
+    while position >= 0:
+        end = 0
+        if page.startswith("<!--", position):
+            end = page.find("-->", position + 4) + 3
+            tags.append(Tag(position, end if end > 2 else len(page)))
+        elif position > last:
+            # Nothing but a comment can begin here: no tag ends any more.
+            position = page.find("<!--", position)
+            continue
+        elif page[position + 1] in "!?":
+            tags.append(Tag(position, page.index(">", position) + 1))
+        else:
+            m = pattern.match(page, position)
+            if not m and pattern is _TAG and _PLAIN_TAG.match(page, position):
+                # A quoted value takes up the rest of the page. From here on quotes don't count.
+                pattern = _PLAIN_TAG
+                continue
+            if not m:
+                position = page.find("<", position + 1)
+                continue
+            tag = Tag(position, m.end(), m[2].lower(), bool(m[1]), m[3])
+            if tag.name in RAW and not tag.closing:
+                if not tag.attributes.endswith("/"):
+                    closing = re.compile(rf"</{tag.name}(?=[\s/>])", re.I).search(page, tag.end)
+                    end = page.find(">", closing.end()) + 1 if closing else 0
+                    tag.end = end or len(page)
+                tag.name = ""
+            tags.append(tag)
+        position = page.find("<", tags[-1].end)
+    return tags
+
+
+def element_ends(tags: list[Tag], end: int) -> list[tuple[int, int]]:
+    """For every opening tag where to go on after its element: the next tag and the text position.
+
+    An element that is never closed ends before the next main element, or with
+    the page; a paragraph or list item also ends before the next block.
+    """
+    ends = [(len(tags), end)] * len(tags)
+    closed_by: dict[int, int] = {}
+    opened = defaultdict(list)
+    for k, tag in enumerate(tags):
+        if tag.closing and opened[tag.name]:
+            closed_by[opened[tag.name].pop()] = k
+        elif tag.name and not tag.closing:
+            opened[tag.name].append(k)
+    block = main = len(tags)
+    for k in range(len(tags) - 1, -1, -1):
+        tag = tags[k]
+        after = closed_by.get(k)
+        if tag.name in ("p", "li", "dt", "dd"):
+            own = block < len(tags) and tags[block].closing and tags[block].name == tag.name
+            after, before = (block, None) if own else (None, block)
+        else:
+            before = main
+        if after is not None:
+            ends[k] = after + 1, tags[after].end
+        elif before < len(tags):
+            ends[k] = before, tags[before].start
+        if tag.name in BLOCKS:
+            block = k
+        if tag.name in MAIN and not tag.closing:
+            main = k
+    return ends
+
+
 def page_lines(page: str) -> list[Line]:
     """The lines of a page without furniture, in page order."""
-    tags = [m for m in _TAG.finditer(page)]
+    tags = page_tags(page)
+    ends = element_ends(tags, len(page))
     lines = [Line()]
     main_depth = link = 0
     position = i = 0
@@ -97,59 +202,26 @@ def page_lines(page: str) -> list[Line]:
             lines[-1].linked += len(text) if link else 0
 
     while i < len(tags):
-        m = tags[i]
-        if m.start() < position:
-            i += 1
-            continue
-        add(page[position : m.start()])
-        position = m.end()
+        tag = tags[i]
+        add(page[position : tag.start])
+        position = tag.end
         i += 1
-        tag = (m[2] or m[5] or "").lower()
-        if not tag:
-            continue
-        closing, attributes = bool(m[1] or m[4]), m[3] or m[6] or ""
-        if tag in RAW and not closing:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, position)
-                position = end.end() if end else len(page)
-            continue
-        if tag in MAIN:
-            main_depth = max(0, main_depth + (-1 if closing else 1))
-        if not closing and tag not in VOID and is_furniture(tag, attributes, main_depth > (tag in MAIN)):
-            main_depth -= tag in MAIN
-            i, position = _after_element(tags, i, tag, len(page))
+        if tag.name in MAIN:
+            main_depth = max(0, main_depth + (-1 if tag.closing else 1))
+        if tag.name and not tag.closing and tag.name not in VOID and is_furniture(tag.name, tag.attributes, main_depth > (tag.name in MAIN)):
+            main_depth -= tag.name in MAIN
+            i, position = ends[i - 1]
             lines.append(Line(main_depth > 0))
-        elif tag in BLOCKS:
+        elif tag.name in BLOCKS:
             lines.append(Line(main_depth > 0))
-        elif tag == "a":
-            link = not closing
-        elif tag in ("br", "td", "th"):
+        elif tag.name == "a":
+            link = not tag.closing
+        elif tag.name in ("br", "td", "th"):
             lines[-1].parts.append(" ")
     add(page[position:])
     return lines
 
 
-def _after_element(tags: list[re.Match], i: int, tag: str, end: int) -> tuple[int, int]:
-    """Where to go on after an element whose content begins at tag ``i``: the next tag and the text position.
-
-    An element that is never closed ends before the next main element, or with
-    the page; a paragraph or list item also ends before the next block.
-    """
-    depth, main = 1, (len(tags), end)
-    short = tag in ("p", "li", "dt", "dd")
-    for k in range(i, len(tags)):
-        name, closing = (tags[k][2] or tags[k][5] or "").lower(), bool(tags[k][1] or tags[k][4])
-        if name == tag and (closing or not short):
-            depth += -1 if closing else 1
-            if not depth:
-                return k + 1, tags[k].end()
-        elif short and name in BLOCKS:
-            return k, tags[k].start()
-        elif name in MAIN and not closing and main[0] == len(tags):
-            main = k, tags[k].start()
-    return main
-
-
 def window_sums(lengths: list[int]) -> list[int]:
     """For every line the summed length of the WINDOW lines around it; at either end, of the outermost ones."""
     last = max(0, len(lengths) - WINDOW)
@@ -162,25 +234,37 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     lines = [(line, text) for line in page_lines(page) if (text := line.text())]
-    runs = []
+    stretches = []
     # Windows don't reach across the edge of a main element, so a long text doesn't carry short lines beside it.
     for marked, run in groupby(lines, lambda x: x[0].marked):
         texts, lengths = [], []
         for line, text in run:
             texts.append(text)
             lengths.append(MARKED_WEIGHT * len(text) if marked else max(0, len(text) - 2 * line.linked))
-        runs.append(list(zip(texts, lengths, window_sums(lengths))))
-    surge = min(SURGE, max((total for run in runs for *_, total in run), default=0)) or 1
-    dive = min(DIVE, surge)
-    kept = []
-    for run in runs:
-        for above, stretch in groupby(run, lambda x: x[2] >= dive):
-            stretch = list(stretch)
-            if above and max(total for *_, total in stretch) >= surge:
-                # Lines of links at either end are not part of the text.
-                full = [i for i, (_, length, _) in enumerate(stretch) if length]
-                kept += [text for text, *_ in stretch[full[0] : full[-1] + 1]]
-    return "\n".join(kept)
+        sums = window_sums(lengths)
+        dive = min(DIVE, max(sums)) or 1
+        for above, stretch in groupby(zip(texts, lengths, sums), lambda x: x[2] >= dive):
+            if above:
+                stretches.append((marked, list(stretch)))
+    # Marked and other text surge by their own measure, so a notice doesn't outdo a short article.
+    kept = {marked: _surging([s for of, s in stretches if of == marked]) for marked in (True, False)}
+    size = {marked: sum(length for s in kept[marked] for _, length, _ in s) for marked in kept}
+    if size[False] * MARKED_WEIGHT <= CARRIED_BY_OTHERS * size[True]:
+        kept[False] = []
+    chosen = {id(s) for of_kind in kept.values() for s in of_kind}
+    found = []
+    for _, stretch in stretches:
+        if id(stretch) in chosen:
+            # Lines of links at either end are not part of the text.
+            full = [i for i, (_, length, _) in enumerate(stretch) if length]
+            found += [text for text, *_ in stretch[full[0] : full[-1] + 1]]
+    return "\n".join(found)
+
+
+def _surging(stretches: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
+    """The stretches in which the window sum surges somewhere."""
+    highest = [max(total for *_, total in s) for s in stretches]
+    return [s for s, total in zip(stretches, highest) if total >= min(SURGE, max(highest))]
 
 
 def extract_main_text(page: Column) -> Column:

@@ -219,9 +219,11 @@ def _promising(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
 
 def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, work: WorkTables) -> DataFrame:
     """The shingles of the wanted sets, each read from one document that has it."""
-    one_each = sets.join(wanted, "key").groupBy("key").agg(F.min("id").alias("id"))
+    # Ids can be null or repeated, so a text is known by its digest too.
+    one_each = sets.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "digest")).alias("of")).select("key", "of.*")
     one_each = work.store(one_each, "wanted-sets")
-    if one_each.count() <= BROADCAST_SETS:
+    count = one_each.count()
+    if count <= BROADCAST_SETS:
         one_each = F.broadcast(one_each)
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,8 +232,11 @@ def _stored_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, work: Wor
             keys = [set_key(s) if len(s) else 0 for s in found]
             yield pd.DataFrame({"key": part["key"], "shingles": pd.Series(found, dtype=object)})[np.array(keys, np.int64) == part["key"].to_numpy()]
 
-    found = texts.join(one_each, texts["id"].eqNullSafe(one_each["id"])).select("key", "text").mapInPandas(read, "key BIGINT, shingles ARRAY<BIGINT>")
-    return work.store(found, "wanted-shingles")
+    same = texts["id"].eqNullSafe(one_each["id"]) & (F.xxhash64(texts["text"]) == one_each["digest"])
+    found = texts.join(one_each, same).select("key", "text").mapInPandas(read, "key BIGINT, shingles ARRAY<BIGINT>")
+    found = work.store(found, "wanted-shingles")
+    # Only rows that repeat both id and text give a set twice.
+    return found if found.count() == count else work.store(found.dropDuplicates(["key"]), "wanted-shingles")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:

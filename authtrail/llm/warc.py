@@ -38,7 +38,8 @@ def write_archives(
     the largest id is stored in full as a response; the others become revisits
     that refer to it and hold only the response's header. A null payload counts as empty.
 
-    - Ids are written as record ids; of rows with equal ids and payloads one is the response.
+    - Ids are written as record ids. Rows that repeat the largest id with the same payload are all responses.
+    - A page without an id refers to an equal one that has an id; if none has, all are responses.
     - A null id or URL is written as an empty field, line breaks in a URL as ``%0D`` and ``%0A``.
     - An empty table gives an archive folder without records.
     """
@@ -55,7 +56,7 @@ def write_archives(
         records.where(F.col("bytes") >= REVISIT_FROM)
         .groupBy("digest")
         .agg(F.max("number").alias("first_number"), F.count(F.lit(1)).alias("times"))
-        .where("times > 1")
+        .where("times > 1 and first_number is not null")
         .select("digest", "first_number")
     )
     # Only ids and digests are matched by digest, so a payload that many pages share moves no texts.
@@ -63,15 +64,17 @@ def write_archives(
         records.where(F.col("bytes") >= REVISIT_FROM)
         .select("number", "digest")
         .join(repeated, "digest")
-        .where("number < first_number")
+        .where("number is null or number < first_number")
         .groupBy("number", "digest")
         .agg(F.max("first_number").cast("string").alias("refers_to"))
+        .toDF("of_number", "of_digest", "refers_to")
     )
     revisits = cut_lineage(revisits, "revisits")
     if revisits.limit(BROADCAST_REVISITS + 1).count() <= BROADCAST_REVISITS:
         # Payloads then stay where they were read.
         revisits = F.broadcast(revisits)
-    known = records.join(revisits, ["number", "digest"], "left")
+    same = F.col("number").eqNullSafe(F.col("of_number")) & (F.col("digest") == F.col("of_digest"))
+    known = records.join(revisits, same, "left")
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n")

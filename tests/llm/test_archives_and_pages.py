@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import html
+import random
+import re
+import time
 from hashlib import sha1
 
 import pytest
@@ -43,6 +47,15 @@ def test_archives_return_every_page(spark, piece):
     assert got == expected(pages)
 
 
+def test_archives_of_pages_without_or_with_repeated_ids(spark):
+    rows = [(None, "a" * 2000), (3, "a" * 2000), (3, "a" * 2000), (1, "a" * 2000), (None, "b" * 2000), (None, "b" * 2000), (3, "c" * 2000)]
+    table = spark.createDataFrame([(i, None, p) for i, p in rows], "page_id BIGINT, url STRING, html STRING")
+    got = [(r.page_id or 0, r.record_type, r.refers_to or 0) for r in store_and_read_back(table).collect()]
+    assert sorted(got) == [
+        (0, "response", 0), (0, "response", 0), (0, "revisit", 3), (1, "revisit", 3), (3, "response", 0), (3, "response", 0), (3, "response", 0),
+    ]
+
+
 def test_archives_of_no_pages(spark):
     assert store_and_read_back(spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING")).count() == 0
 
@@ -72,6 +85,46 @@ def test_main_text_outside_a_marked_card():
     assert main_text(page) == "\n".join(marked)
 
 
+def test_short_article_beside_a_long_notice():
+    notice = "<div>We have changed our terms of use, and by reading on you agree to all of them, every day anew. Thank you.</div>"
+    for text in ("Short text.", "A text of one line, which says little."):
+        assert main_text(f"{notice}<article><p>{text}</p></article>{notice}") == text
+
+
+def test_blocks_named_after_their_subject():
+    blocks = [("related-work", True), ("search-results", True), ("discussion-of-errors", True), ("related-posts", False), ("ad-slot", False), ("share", False)]
+    page = "".join(f'<section class="{name}"><p>The part on {name} has a text of its own.</p></section>' for name, _ in blocks)
+    assert main_text(f"<article>{page}</article>") == "\n".join(f"The part on {name} has a text of its own." for name, kept in blocks if kept)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_generated_pages_return_their_article(seed):
+    """Articles of random blocks amid random furniture, made up for the test."""
+    rnd = random.Random(seed)
+
+    def words(low, high):
+        return " ".join(rnd.choice(("plain", "a &lt; b", "caf\u00e9", "text", "x&amp;y", "<b>bold</b>", "it\n  goes")) for _ in range(rnd.randint(low, high)))
+
+    def furniture():
+        kind = rnd.choice(('nav', 'aside', 'footer', 'form', 'div class="ad box"', 'div id=cookie-notice', 'ul class="share-buttons"', "script", "style", "!-- "))
+        if kind == "!-- ":
+            return f"<!-- {words(1, 30)} <p> -->"
+        return f"<{kind}><div>{words(1, 60)}</div></{kind.split()[0]}>"
+
+    blocks = [(rnd.choice(("p", "h2", "li", "blockquote", "div", "pre")), words(1, 40)) for _ in range(rnd.randint(1, 30))]
+    body = "".join(f'<{tag} title="a > b">{text}</{tag}>' + (furniture() if rnd.random() < 0.2 else "") for tag, text in blocks)
+    page = f"<html><body>{furniture()}<article>{body}</article>{furniture()}{furniture()}</body></html>"
+    assert main_text(page) == "\n".join(" ".join(html.unescape(re.sub("</?b>", "", text)).split()) for _, text in blocks)
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<nav><article>x", '<a x=">"', '<a "> "', "<script></script", '<div class="ad">', "<p class=ad>x", "<!--"])
+def test_broken_markup_is_read_in_one_pass(broken):
+    # Reading again from every tag would take minutes here.
+    start = time.perf_counter()
+    main_text(broken * (1_000_000 // len(broken)))
+    assert time.perf_counter() - start < 20
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain", "<nav>only</nav>", "<p>cut &am", "<article><p>a<p>b<br>c</article>", "<p>x" * 20_000, "<a <b <c"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id INT, html STRING")

@@ -73,6 +73,16 @@ def test_groups_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 1, 5), (5, 1, 5), (5, 1, 5)]
 
 
+def test_groups_of_texts_without_ids(spark):
+    rnd = random.Random(4)
+    bases = [[f"w{rnd.randint(0, 5000)}" for _ in range(200)] for _ in range(30)]
+    # Every text differs from its base in one word, and all but one of each base lack an id.
+    texts = [(i if k == 0 else None, " ".join(b[:50] + [f"new{k}"] + b[51:])) for i, b in enumerate(bases) for k in range(4)]
+    table = spark.createDataFrame(texts * 2, "doc_id BIGINT, text STRING")
+    found = [r.component_id for r in similar_groups(table).collect()]
+    assert sorted(found) == sorted(i for i in range(30) for _ in range(8))
+
+
 def test_documents_are_removed_row_by_row(spark):
     rows = [
         (5, "one two three"), (None, "one two three"), (None, "unique without id"), (None, None),
