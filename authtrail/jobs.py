@@ -20,14 +20,17 @@ from authtrail.config import DEFAULT, FEATURES, DetectorConfig
 from authtrail.functions import syslog as sx
 from authtrail.operators import as_of
 from authtrail.operators import attacks as atk
+from authtrail.operators import campaigns as camp
 from authtrail.operators import features as feat
 from authtrail.operators import incremental as inc
 from authtrail.operators import networks as net
 from authtrail.operators import newcomers as nc
 from authtrail.operators import report as rep
 from authtrail.operators import rules as rl
+from authtrail.operators import templates as tpl
 from authtrail.operators import verdict as vd
 from authtrail.operators.quantiles import approx_percentiles, exact_percentiles
+from authtrail.operators.score_history import ScoreHistory
 from authtrail.operators.scaling import fit_scaler, scaler_table, standardize
 from authtrail.plans import detect as dt
 from authtrail.plans import formats as fm
@@ -182,6 +185,13 @@ def unknown_log_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.unknown_log_hosts(rec, src.read_table(spark, data_dir, "monitored_hosts"))
 
 
+def unclassified_message_templates(
+    spark: SparkSession, data_dir: str, max_words: int = tpl.MAX_WORDS, year: int = DEFAULT.year
+) -> DataFrame:
+    """Recurring templates of the messages that have no event type yet."""
+    return tpl.unclassified_message_templates(_events(spark, data_dir, year), max_words)
+
+
 def host_event_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT.year) -> DataFrame:
     return feat.host_event_counts(_events(spark, data_dir, year))
 
@@ -310,6 +320,13 @@ def distributed_account_attacks(
     return atk.distributed_account_attacks(_first_deliveries(spark, data_dir, year), min_failed)
 
 
+def attack_campaigns(
+    spark: SparkSession, data_dir: str, max_addresses: int = camp.MAX_ADDRESSES, year: int = DEFAULT.year
+) -> DataFrame:
+    """Addresses that share uncommon target accounts, directly or through others, grouped into campaigns."""
+    return camp.attack_campaigns(_events(spark, data_dir, year), max_addresses)
+
+
 def logins_after_failures(
     spark: SparkSession, data_dir: str, year: int = DEFAULT.year, min_failed: int = DEFAULT.min_failed
 ) -> DataFrame:
@@ -549,6 +566,35 @@ def weekly_verdict_history(
     return stored.select("week", "source_ip", "anomaly_score", "is_anomaly", flagged.alias("weeks_flagged"))
 
 
+def rolling_score_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    version: str = SAVED_VERSION,
+    ps: Sequence[int] = VERDICT_PERCENTILES,
+    window_days: int = 28,
+    year: int = DEFAULT.year,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Percentile cutoffs of the daily scores of the latest ``window_days`` days, for every day with events.
+
+    Daily summaries are kept in ``store_dir``, apart for each model version; a
+    run reads only lines that arrived or changed since the last one, and those
+    that share an event day with them.
+    """
+    model = _model(spark, data_dir, version)
+
+    def daily_scores(lines: DataFrame, days: list[date] | None) -> DataFrame:
+        ev = ig.events(lines, year, keep=("received_at",)).where(F.col("timestamp").isNotNull()).withColumn("day", F.to_date("timestamp"))
+        ev = ev if days is None else ev.where(F.col("day").isin(days))
+        arrivals = F.collect_set(inc.arrival_day()).alias("arrivals")
+        profiles = dt.address_profiles(ev, keys=("day", "source_ip"), extra=[arrivals])
+        return dt.saved_model_verdicts(profiles, model, keep=("day", "arrivals"))
+
+    history = ScoreHistory(spark, f"{store_dir or work_path(spark, 'score-history')}/{model.version}")
+    history.refresh(_lines(spark, data_dir), daily_scores)
+    return history.cutoffs(ps, window_days)
+
+
 def save_detector_model(
     spark: SparkSession,
     data_dir: str,

@@ -47,10 +47,10 @@ def first_event_key() -> Column:
 
 
 def address_profiles(
-    ev: DataFrame, cfg: DetectorConfig = DEFAULT, keys: Sequence[str] = ("source_ip",)
+    ev: DataFrame, cfg: DetectorConfig = DEFAULT, keys: Sequence[str] = ("source_ip",), extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Features, earliest time, internal status and rules per key, by default per address."""
-    feats = ip_features(events_with_ip(ev), keys, extra=[F.min("timestamp").alias("first_seen")])
+    """Features, earliest time, internal status and rules per key, by default per address; ``extra`` as in ``ip_features``."""
+    feats = ip_features(events_with_ip(ev), keys, extra=[F.min("timestamp").alias("first_seen"), *extra])
     return feats.select(
         "*",
         is_internal_ipv4("source_ip").alias("is_internal"),

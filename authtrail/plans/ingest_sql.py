@@ -15,6 +15,7 @@ from authtrail.functions.syslog import WHITESPACE
 # Unicode White_Space as a character class body (see authtrail.functions.syslog.WHITESPACE).
 _WS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 _S = f"[{_WS}]"
+WHITE_SPACE_RE = _S
 _NS = f"[^{_WS}]"
 _W = r"[\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}\x{200C}\x{200D}]"
 _D = r"\p{Nd}"

@@ -11,6 +11,8 @@ import pytest
 
 from authtrail import jobs
 from authtrail.operators import features_sql as fq
+from authtrail.operators.campaigns import CAMPAIGNS_SQL
+from authtrail.operators.templates import TEMPLATES_SQL
 from authtrail.plans import detect_sql as dq
 from authtrail.plans import ingest_sql as iq
 from authtrail.sources import reputation_sql as rq
@@ -52,6 +54,8 @@ CASES = [
     ("reputation_score", rq.RESPONSE_SCORES_SQL),
     ("reputation_at_event_time", rq.EVENT_TIME_RESPONSES_SQL),
     ("latest_reputation", rq.NEWEST_RESPONSES_SQL),
+    ("attack_campaigns", CAMPAIGNS_SQL),
+    ("unclassified_message_templates", TEMPLATES_SQL),
 ]
 
 # Jobs that read a stored model version; the odd folder's versions lack some weights, so these
