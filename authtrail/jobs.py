@@ -440,6 +440,15 @@ def cutoff_sweep(
     return vd.cutoff_sweep(spark, scored.table, dt.cutoffs(scored, range(1, 100)))
 
 
+def verdicts_against_reputation(
+    spark: SparkSession, data_dir: str, version: str = FROZEN_VERSION, bad_from: int = 50, year: int = DEFAULT.year
+) -> DataFrame:
+    """Hits, misses and false alarms at every percentile, with the reputation feed as the judge."""
+    _, _, scored = _frozen_scores(spark, data_dir, version, year)
+    latest = repu.latest_reputation(_feed(spark, data_dir))
+    return vd.verdicts_against_reputation(scored.table, latest, dt.cutoffs(scored, range(1, 100)), bad_from)
+
+
 # ---------------------------------------------------------------- detection and annotation
 
 

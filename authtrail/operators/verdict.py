@@ -132,6 +132,37 @@ def cutoff_sweep(
     )
 
 
+def verdicts_against_reputation(
+    scored: DataFrame, latest: DataFrame, cutoffs: dict[float, float], bad_from: int, cfg: DetectorConfig = DEFAULT
+) -> DataFrame:
+    """For every percentile, how the verdicts on external addresses agree with their abuse scores.
+
+    An address with an abuse score of at least ``bad_from`` is bad; addresses
+    without one are left out. Scores have four decimals, so the addresses are
+    reduced to a small histogram first, and every cutoff is applied to that.
+    """
+    known = latest.where("abuse_score is not null").select("source_ip", (F.col("abuse_score") >= bad_from).alias("bad"))
+    judged = scored.where(~F.col("is_internal")).join(known, "source_ip")
+    bins = judged.groupBy("anomaly_score", "rule", "is_internal", "bad").agg(F.count(F.lit(1)).alias("ips"))
+    tried = F.array(*[F.struct(F.lit(int(p)).alias("p"), F.lit(float(c)).alias("cutoff")) for p, c in cutoffs.items()])
+    flagged = bins.select("*", F.inline(tried)).withColumn("flagged", is_anomaly(F.col("cutoff"), cfg))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("ips")).otherwise(0))
+
+    counts = flagged.groupBy("p").agg(
+        total(F.col("flagged") & F.col("bad")).alias("flagged_bad"),
+        total(F.col("flagged") & ~F.col("bad")).alias("flagged_good"),
+        total(~F.col("flagged") & F.col("bad")).alias("missed_bad"),
+        total(~F.col("flagged") & ~F.col("bad")).alias("passed_good"),
+    )
+    # Percentiles are listed even if no address has an abuse score.
+    every = scored.sparkSession.createDataFrame([(int(p),) for p in cutoffs], "p INT")
+    counts = every.join(counts, "p", "left").na.fill(0)
+    hits, alarms, misses = F.col("flagged_bad"), F.col("flagged_good"), F.col("missed_bad")
+    return counts.withColumns({"precision": F.try_divide(hits, hits + alarms), "recall": F.try_divide(hits, hits + misses)})
+
+
 def percentile_table(spark: SparkSession, cutoffs: dict[float, float]) -> DataFrame:
     rows = [(int(p), None if math.isnan(c) else float(c)) for p, c in cutoffs.items()]
     return spark.createDataFrame(rows, "p INT, cutoff DOUBLE")

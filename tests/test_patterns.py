@@ -1,4 +1,4 @@
-"""Attack campaigns, message templates and rolling cutoffs, on log lines made up for the tests."""
+"""Attack campaigns, message templates, rolling cutoffs and comparison with reputation, on log lines made up for the tests."""
 
 from __future__ import annotations
 
@@ -118,3 +118,18 @@ def test_late_and_lost_lines_replace_the_summary_of_their_day(spark, tmp_path):
     assert profiles() == {1: (2, 5), 2: (3, 5), 3: (2, 3), 9: (1, 4)}
     assert history.refresh(lines(late[1:]), to_scores) == 1 and profiles()[1] == (1, 5)
     assert history.refresh(lines([r for r in late[1:] if r[0] != 4]), to_scores) == 1 and sorted(profiles()) == [1, 2, 3]
+
+
+def test_verdicts_are_compared_with_known_reputation(spark, small_dir):
+    got = {r.p: r for r in jobs.verdicts_against_reputation(spark, small_dir).collect()}
+    assert sorted(got) == list(range(1, 100))
+    bad = {r.source_ip: r.abuse_score >= 50 for r in jobs.latest_reputation(spark, small_dir).collect() if r.abuse_score is not None}
+    ps = (1, 60, 99)
+    counts = {p: [0, 0, 0, 0] for p in ps}
+    for r in jobs.anomaly_verdict(spark, small_dir, ps=ps).collect():
+        if not r.is_internal and r.source_ip in bad:
+            counts[r.p][(not r.is_anomaly) * 2 + (not bad[r.source_ip])] += 1
+    for p, (hits, alarms, misses, passed) in counts.items():
+        rates = (hits / (hits + alarms) if hits + alarms else None, hits / (hits + misses) if hits + misses else None)
+        assert tuple(got[p]) == (p, hits, alarms, misses, passed, *rates)
+    assert sum(counts[60]) > 0
