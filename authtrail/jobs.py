@@ -334,6 +334,11 @@ def logins_after_failures(
     return atk.logins_after_failures(_first_deliveries(spark, data_dir, year), min_failed)
 
 
+def account_country_jumps(spark: SparkSession, data_dir: str, hours: float = 2, year: int = DEFAULT.year) -> DataFrame:
+    """Likely stolen accounts: logins from two countries within a few hours."""
+    return atk.account_country_jumps(_first_deliveries(spark, data_dir, year), repu.latest_countries(_feed(spark, data_dir)), hours)
+
+
 # ---------------------------------------------------------------- scaling and model
 
 

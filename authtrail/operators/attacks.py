@@ -70,3 +70,27 @@ def logins_after_failures(ev: DataFrame, min_failed: int = DEFAULT.min_failed) -
     return ended.select(
         "line_id", "timestamp", "host", "source_ip", "username", "failed_before", "failing_since", "users_tried"
     )
+
+
+def account_country_jumps(ev: DataFrame, countries: DataFrame, hours: float = 2) -> DataFrame:
+    """Successful logins to an account that was last used from another country at most ``hours`` before.
+
+    ``countries`` has the country of each source_ip; logins without one are
+    left out. Time is cut into parts of that length, and every login is seen
+    in its own part and the next. The login before it then is in the same group
+    if it is recent enough, and a busy account is spread over many groups.
+    """
+    seconds = int(hours * 3600)
+    logins = ev.where(F.col("event_type") == "successful_login").select(
+        "line_id", "timestamp", "host", extract_username("message").alias("username"), "source_ip"
+    )
+    logins = logins.dropna(subset=["timestamp", "username", "source_ip"]).join(countries.select("source_ip", "country"), "source_ip")
+    part = F.floor(F.unix_seconds("timestamp") / seconds)
+    seen = F.array(*[F.struct((part + i).alias("_part"), F.lit(i == 0).alias("_own")) for i in (0, 1)])
+    in_order = Window.partitionBy("username", "_part").orderBy("timestamp", "line_id")
+    columns = ("timestamp", "source_ip", "country")
+    before = {f"previous_{c}": F.lag(c).over(in_order) for c in columns}
+    found = logins.select("*", F.inline(seen)).withColumns(before)
+    elapsed = F.unix_seconds("timestamp") - F.unix_seconds("previous_timestamp")
+    jumps = found.where(F.col("_own") & (F.col("country") != F.col("previous_country")) & (elapsed <= seconds))
+    return jumps.select("line_id", "timestamp", "host", "username", "source_ip", "country", *before)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authtrail import jobs
+from authtrail.operators.attacks import account_country_jumps
 from authtrail.operators.campaigns import attack_campaigns
 from authtrail.operators.score_history import ScoreHistory
 from authtrail.operators.templates import unclassified_message_templates
@@ -133,3 +134,25 @@ def test_verdicts_are_compared_with_known_reputation(spark, small_dir):
         rates = (hits / (hits + alarms) if hits + alarms else None, hits / (hits + misses) if hits + misses else None)
         assert tuple(got[p]) == (p, hits, alarms, misses, passed, *rates)
     assert sum(counts[60]) > 0
+
+
+def test_logins_from_two_countries_within_hours(spark):
+    rnd = random.Random(6)
+    countries = {f"8.8.8.{i}": "ABC"[i % 3] for i in range(9)}
+    times = sorted(rnd.randint(0, 86_399) for _ in range(400))
+    logins = [(t, rnd.choice(("root", "ann", "bob")), f"8.8.8.{rnd.randint(0, 10)}") for t in times]
+    lines = [
+        header(time=f"{t // 3600:02d}:{t // 60 % 60:02d}:{t % 60:02d}") + f"Accepted password for {user} from {ip} port 1 ssh2"
+        for t, user, ip in logins
+    ]
+    table = spark.createDataFrame(list(countries.items()), "source_ip STRING, country STRING")
+    for hours in (0.05, 2):
+        expected, last = [], {}
+        for i, (t, user, ip) in enumerate(logins):
+            if ip in countries:
+                before = last.get(user)
+                if before and countries[before[1]] != countries[ip] and t - before[0] <= hours * 3600:
+                    expected.append((i + 1, before[1]))
+                last[user] = (t, ip)
+        found = account_country_jumps(ig.events(make_lines(spark, lines)), table, hours).collect()
+        assert expected and sorted((r.line_id, r.previous_source_ip) for r in found) == expected

@@ -54,6 +54,7 @@ CASES = [
     ("reputation_score", rq.RESPONSE_SCORES_SQL),
     ("reputation_at_event_time", rq.EVENT_TIME_RESPONSES_SQL),
     ("latest_reputation", rq.NEWEST_RESPONSES_SQL),
+    ("account_country_jumps", rq.COUNTRY_JUMPS_SQL),
     ("attack_campaigns", CAMPAIGNS_SQL),
     ("unclassified_message_templates", TEMPLATES_SQL),
 ]
