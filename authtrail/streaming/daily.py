@@ -1,77 +1,30 @@
 """Each address's profile per event day, kept up to date as lines stream in.
 
-State is kept per address, day and part of its account names: exact distinct
-counts of the parts add up, and an address that sends a tenth of all lines is
-spread over as many tasks as there are parts. A day's state goes when the
-watermark has passed the day's end, since no later event can count then.
+State is kept per address, day and account name, by Spark's own streaming
+aggregation: distinct names are then exact, and an address that sends a tenth
+of all lines is spread over the tasks by the names that it tries. A day's state
+goes when the watermark has passed the day's end, since no later event can
+count then.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from authtrail.config import DEFAULT
-from authtrail.functions.syslog import extract_username
-from authtrail.operators.features import _secs, finish_features
-from authtrail.streaming.jobs import EVENT_TIME, _shift, _timed_events, _trigger
+from authtrail.session import settings
+from authtrail.streaming.jobs import EVENT_TIME, STATE_ON_DISK, _shift, _timed_events, _trigger, add_names, name_counts
 
-# Parts into which the account names of an address and day are dealt.
-PARTS = 4
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-COUNTED = ("failed_login", "successful_login", "invalid_user")
-PART_SCHEMA = (
-    "source_ip STRING, day DATE, part INT, failed_count BIGINT, success_count BIGINT, invalid_user_count BIGINT, "
-    "unique_users_tried BIGINT, _events BIGINT, _lo DOUBLE, _hi DOUBLE"
+NAME_SCHEMA = (
+    "source_ip STRING, day DATE, username STRING, failed_count BIGINT, success_count BIGINT, invalid_user_count BIGINT, "
+    "_events BIGINT, _lo DOUBLE, _hi DOUBLE"
 )
 
 
-class DayProfile(StatefulProcessor):
-    """Counts, time range and account names of one address, day and part."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.totals = handle.getValueState(
-            "totals", "failed BIGINT, success BIGINT, invalid BIGINT, users BIGINT, events BIGINT, lo DOUBLE, hi DOUBLE"
-        )
-        self.users = handle.getMapState("users", "username STRING", "seen BOOLEAN")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.totals.get()
-        *counts, users, events, lo, hi = known or (0, 0, 0, 0, 0, float("inf"), float("-inf"))
-        names: set[str] = set()
-        for part in rows:
-            if not known and not events:
-                # The day's end on the clock of the watermark.
-                self.handle.registerTimer(int(part["day_end_ms"].iloc[0]))
-            types = part["event_type"].value_counts()
-            counts = [n + int(types.get(t, 0)) for n, t in zip(counts, COUNTED)]
-            events, lo, hi = events + len(part), min(lo, part["seconds"].min()), max(hi, part["seconds"].max())
-            for name in set(part["username"].dropna()) - names:
-                # The names of this batch are remembered, so that only those of earlier batches must be looked up.
-                names.add(name)
-                if not known or not self.users.containsKey((name,)):
-                    self.users.updateValue((name,), (True,))
-                    users += 1
-        state = (*counts, users, events, float(lo), float(hi))
-        self.totals.update(state)
-        yield pd.DataFrame([(*key, *state)], columns=[c.split()[0] for c in PART_SCHEMA.split(", ")])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.totals.clear()
-        self.users.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
 def start_daily_features(
     lines: DataFrame,
     sink: str,
@@ -87,39 +40,23 @@ def start_daily_features(
     replayed after a restart adds nothing. An event is left out only if one that is at least ``late_hours`` newer
     came in an earlier batch.
     """
-    day = F.to_date("timestamp")
-    name = extract_username("message")
-    seen = _timed_events(lines, year).withWatermark(EVENT_TIME, f"{int(late_hours)} hours").select(
-        "source_ip",
-        day.alias("day"),
-        F.pmod(F.xxhash64(name), F.lit(PARTS)).cast("int").alias("part"),
-        name.alias("username"),
-        "event_type",
-        _secs().alias("seconds"),
-        F.unix_millis(_shift(F.date_add(day, 1).cast("timestamp"))).alias("day_end_ms"),
-        EVENT_TIME,
-    )
-    changed = seen.groupBy("source_ip", "day", "part").transformWithStateInPandas(DayProfile(), PART_SCHEMA, "update", "eventTime")
+    seen = _timed_events(lines, year).withWatermark(EVENT_TIME, f"{int(late_hours)} hours")
+    changed = name_counts(seen, "1 day")
+    rows = changed.withColumn("day", F.to_date(_shift(F.col("w.start"), -1))).select(*[c.split()[0] for c in NAME_SCHEMA.split(", ")])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={int(batch_id)}"))
 
-    writer = changed.writeStream.foreachBatch(store).outputMode("update").option("checkpointLocation", checkpoint)
-    spark = lines.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    # A query keeps the settings that it was started with; state with timers needs this store.
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    writer = rows.writeStream.foreachBatch(store).outputMode("update").option("checkpointLocation", checkpoint)
+    with settings(lines.sparkSession, STATE_ON_DISK):
         return _trigger(writer, available_now, interval).start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def read_daily_features(spark: SparkSession, sink: str) -> DataFrame:
     """The six features of every address and day as of the last finished batch, open days included."""
-    stored = spark.read.schema(PART_SCHEMA + ", batch BIGINT").parquet(sink)
-    values = [c.split()[0] for c in PART_SCHEMA.split(", ")][3:]
-    newest = stored.groupBy("source_ip", "day", "part").agg(F.max(F.struct("batch", *values)).alias("s"))
-    sums = [F.sum(f"s.{c}").alias(c) for c in values[:-2]]
-    whole = newest.groupBy("source_ip", "day").agg(*sums, F.min("s._lo").alias("_lo"), F.max("s._hi").alias("_hi"))
-    return finish_features(whole, ("source_ip", "day"))
+    stored = spark.read.schema(NAME_SCHEMA).parquet(sink)
+    counts = ("failed_count", "success_count", "invalid_user_count", "_events")
+    span = [F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")]
+    # Counts only grow and time ranges only widen from batch to batch, so the newest values are the extreme ones.
+    newest = stored.groupBy("source_ip", "day", "username").agg(*[F.max(c).alias(c) for c in counts], *span)
+    return add_names(newest, "source_ip", "day")

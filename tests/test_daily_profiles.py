@@ -54,7 +54,7 @@ def test_restarts_and_late_lines(spark, tmp_path):
     land(make_lines(spark, [header("May  3", "11:00:00") + failed.format("new", "192.0.2.1")], first_id=400), folder)
     result = rows(follow(spark, folder, tmp_path))
     assert [r for r in result if r[0] != "192.0.2.3"] == expected
-    state = spark.read.format("statestore").option("stateVarName", "totals").load(str(tmp_path / "checkpoint"))
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
     assert [r.key.source_ip for r in state.select("key").collect()] == ["192.0.2.3"]
 
 
@@ -72,3 +72,12 @@ def test_batches_change_nothing(spark, odd_dir, tmp_path):
     changed = [k for k in expected if found.get(k) != expected[k]]
     assert all((newest.date() - day).days >= 4 for _, day in changed)
     assert set(found) <= set(expected) and len(changed) < len(expected) / 10
+
+
+def test_state_is_kept_by_the_built_in_aggregation(spark, tmp_path):
+    # State kept in Python would cost several calls for every address and day.
+    lines = [header("May  3", f"10:0{i}:00") + f"Invalid user u{i} from 192.0.2.{i}" for i in range(5)]
+    land(make_lines(spark, lines), str(tmp_path / "land"))
+    follow(spark, str(tmp_path / "land"), tmp_path)
+    operators = spark.read.format("state-metadata").load(str(tmp_path / "checkpoint"))
+    assert [r.operatorName for r in operators.select("operatorName").distinct().collect()] == ["stateStoreSave"]
