@@ -149,3 +149,21 @@ def test_open_sessions_come_from_state(spark, tmp_path):
     _land(make_lines(spark, values), str(tmp_path / "syslog_lines.parquet"), 0, 100, "a.parquet")
     rows = jobs.stream_session_rule_alerts(spark, str(tmp_path)).collect()
     assert [(r.failed_count, r.success_count, r.invalid_user_count, r.events) for r in rows] == [(9, 1, 1, 11)]
+
+
+def test_open_windows_of_model_alerts_take_few_bytes(spark, small_dir, tmp_path):
+    # Made-up lines: 40 names tried within an hour that is still open at the end.
+    values = [f"May  3 08:{m:02}:00 gw sshd[7]: Accepted password for u{m} from 203.0.113.9 port 22 ssh2" for m in range(40)]
+    _land(make_lines(spark, values), str(tmp_path / "syslog_lines.parquet"), 0, 100, "a.parquet")
+    model, ck = jobs._model(spark, small_dir, jobs.SAVED_VERSION), str(tmp_path / "ck")
+    assert jobs.stream_saved_model_alerts(spark, str(tmp_path), model, checkpoint=ck).isEmpty()
+    state = spark.read.format("statestore").load(ck)
+    assert state.count() == 40 and len(state.select("value.*").columns) < 10
+
+
+def test_model_alerts_get_exact_profiles(spark):
+    # Made-up lines: more names in an hour than a sketch would count exactly.
+    values = [f"May  3 08:{i % 60:02}:00 gw sshd[7]: Failed password for u{i % 3000} from 203.0.113.9 port 22 ssh2" for i in range(6000)]
+    events = stj._timed_events(make_lines(spark, values), 1900)
+    found = stj.window_features(stj.name_counts(events, "1 hour")).drop("window_start").collect()
+    assert found == feat.ip_features(events).collect() and found[0].unique_users_tried == 3000
