@@ -6,6 +6,7 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from authtrail import jobs
 from authtrail.plans import formats as fm
@@ -67,3 +68,17 @@ def test_events_and_quarantine_hold_every_line_once(spark, odd_dir, tmp_path):
     assert ids.exceptAll(lines.select("line_id")).isEmpty() and lines.select("line_id").exceptAll(ids).isEmpty()
     classic = jobs.ingest_events_table(spark, odd_dir, year=2026)
     assert events.where("format = 'syslog'").select(*classic.columns).exceptAll(classic).isEmpty()
+
+
+def test_storing_needs_no_sort_by_format(spark, tmp_path, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    fm.ingest_mixed_formats(make_lines(spark, [ISO, BLOCK, "nothing known"]), str(tmp_path / "events"))
+    # With a file open for each format, a task writes its rows as they come.
+    assert seen == ["4"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
