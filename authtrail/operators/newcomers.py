@@ -5,11 +5,11 @@ files carry their week in the name (``auth.log-YYYYMMDD``), so "new" follows
 the files, not the event clock: a line that arrives late in last week's file
 still counts for last week.
 
-The work is one grouped aggregation per address (earliest file week, counts,
-first event) whose partial aggregation runs map-side, so a hot address costs a
-small buffer per task. The newest week is a one-row global aggregate of the
-line table; it meets the per-address rows in an equi-join on the week, and a
-one-row table is always safe to broadcast.
+One grouped aggregation finds the new addresses with their counts and the time
+of their first event. Its buffers hold numbers only, so Spark aggregates by
+hash and never sorts events. The new addresses are stored, which tells Spark
+how small they are, and the texts of first events are then read from the
+newest week's files alone.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from authtrail.config import DEFAULT, DetectorConfig
 from authtrail.functions.ipv4 import is_internal_ipv4
 from authtrail.operators.features import count_columns, failed_ratio
 from authtrail.operators.rules import any_rule, file_week
+from authtrail.session import cut_lineage
 
 # Stands for "week unknown": a file name without a date never makes an address new.
 _NO_WEEK = "0001-01-01"
@@ -40,6 +41,17 @@ def first_seen_in_newest_week(ev: DataFrame, lines: DataFrame, cfg: DetectorConf
     never wins over the first delivery.
     """
     week = F.coalesce(file_week(F.col("source_file")), F.to_date(F.lit(_NO_WEEK)))
+    newest = newest_file_week(lines)
+    ev = ev.where(F.col("source_ip").isNotNull())
+    per_ip = ev.groupBy("source_ip").agg(
+        F.min(week).alias("week"),
+        F.count(F.lit(1)).alias("events"),
+        *count_columns(),
+        F.count_distinct("host").alias("hosts"),
+        F.min("timestamp").alias("_time"),
+        F.min(F.when(F.col("timestamp").isNull(), F.col("line_id"))).alias("_timeless_id"),
+    )
+    new = cut_lineage(per_ip.join(F.broadcast(newest), "week"), "new-addresses")
     first_key = F.struct(
         F.col("timestamp").isNull().alias("t_null"),
         "timestamp",
@@ -50,19 +62,15 @@ def first_seen_in_newest_week(ev: DataFrame, lines: DataFrame, cfg: DetectorConf
         "event_type",
         "message",
     )
-    per_ip = (
-        ev.where(F.col("source_ip").isNotNull())
-        .groupBy("source_ip")
-        .agg(
-            F.min(week).alias("week"),
-            F.count(F.lit(1)).alias("events"),
-            *count_columns(),
-            F.count_distinct("host").alias("hosts"),
-            F.min(first_key).alias("_first"),
-        )
+    # Events at the first time, or the first of an address without any valid time.
+    timeless = F.col("_time").isNull() & F.coalesce(F.col("line_id") <= F.col("_timeless_id"), F.lit(True))
+    earliest = (
+        ev.where(file_week(F.col("source_file")) == newest.scalar())
+        .join(new.select("source_ip", "_time", "_timeless_id"), "source_ip")
+        .where((F.col("timestamp") == F.col("_time")) | timeless)
     )
-    newest = F.broadcast(newest_file_week(lines))
-    found = per_ip.join(newest, "week").withColumn(
+    first = earliest.groupBy("source_ip").agg(F.min(first_key).alias("_first"))
+    found = new.join(first, "source_ip").withColumn(
         "failed_ratio", failed_ratio(F.col("failed_count"), F.col("success_count"), F.col("invalid_user_count"))
     )
     return found.select(

@@ -77,3 +77,23 @@ def test_late_line_in_old_file_keeps_address_old(spark):
     assert (r.events, r.failed_count, r.invalid_user_count) == (2, 1, 1)
     assert r.first_line_id == 21 and r.first_event_type == "failed_login"
     assert r.week == date(2026, 2, 9) and r.is_internal is False
+
+
+def test_events_are_aggregated_without_sorting(spark, odd_lines, monkeypatch):
+    plans, store = [], nc.cut_lineage
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(nc, "cut_lineage", noted)
+    nc.first_seen_in_newest_week(ig.events(odd_lines, keep=("source_file", "line_no")), odd_lines)
+    assert len(plans) == 1 and "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
+
+
+def test_first_event_of_an_address_without_valid_times(spark):
+    # Made-up log lines: February has no 30th day.
+    values = [header("Feb 30") + f"Invalid user {name} from 93.184.216.4 port 22" for name in ("b", "a", "c")]
+    lines = make_lines(spark, values, "/logs/h1/auth.log-20260209")
+    rows = nc.first_seen_in_newest_week(ig.events(lines, keep=("source_file", "line_no")), lines).collect()
+    assert [(r.events, r.first_timestamp, r.first_line_id, r.first_line_no) for r in rows] == [(3, None, 1, 1)]
