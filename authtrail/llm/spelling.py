@@ -27,8 +27,8 @@ CLASSES = 5
 BLOCK = 2_048
 # Columns of the letter-count rows; characters beyond a to z share the last ones.
 LETTERS = 32
-# Different words that a task counts before it passes the counts on.
-COUNTED = 200_000
+# Different words that a task gathers results for before it passes them on.
+GATHERED = 200_000
 
 
 def count_words(documents: DataFrame, text_col: str = "text", least_length: int = 1) -> DataFrame:
@@ -44,7 +44,7 @@ def count_words(documents: DataFrame, text_col: str = "text", least_length: int
             for text in part["text"]:
                 # Lower-casing bytes changes only ASCII letters.
                 total.update(runs.findall(text.encode().lower().decode()))
-                if len(total) > COUNTED:
+                if len(total) > GATHERED:
                     yield pd.DataFrame({"word": total.keys(), "n": total.values()})
                     total = Counter()
         if total:
@@ -93,16 +93,28 @@ def one_edit_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return from_start + from_end >= n
 
 
+def near_pairs(left: np.ndarray, right: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs that are one edit apart; of a block with itself (``same``), every pair once.
+
+    Many blocks may visit one at the same time. About a block of them is multiplied at once, so that memory stays bounded.
+    """
+    found = []
+    for start in range(0, len(left), BLOCK):
+        some = left[start : start + BLOCK]
+        i, j = close_pairs(some, right)
+        if same:
+            i, j = i[start + i < j], j[start + i < j]
+        near = one_edit_apart(some[i], right[j])
+        found.append((start + i[near], j[near]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def near_words(left: np.ndarray, left_n: np.ndarray, right: np.ndarray, right_n: np.ndarray, same: bool = False) -> Iterator[tuple]:
     """What two blocks tell of each word with a near one: how many there are, the most frequent and its n.
 
     Of equally frequent ones the first in code-point order counts. ``same`` says that both are the same block.
     """
-    i, j = close_pairs(left, right)
-    if same:
-        i, j = i[i < j], j[i < j]
-    near = one_edit_apart(left[i], right[j])
-    i, j = i[near], j[near]
+    i, j = near_pairs(left, right, same)
     for at, partner, words, partners, numbers in ((i, j, left, right, right_n), (j, i, right, left, left_n)) if len(i) else ():
         # Big-endian code points compare like the words themselves.
         _, rank = np.unique(partners[partner].astype(">u4").view(f"S{4 * partners.shape[1]}").ravel(), return_inverse=True)
@@ -127,6 +139,9 @@ def compare_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 place, host, host_n = at, left, left_n
             assert place == at
             found += near_words(left, left_n, host, host_n, same=own)
+            if len(found) > GATHERED:
+                yield pd.DataFrame(found, columns=["word", "n_near", "form", "form_n"])
+                found = []
         if found:
             yield pd.DataFrame(found, columns=["word", "n_near", "form", "form_n"])
 

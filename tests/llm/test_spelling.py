@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from authtrail.llm import spelling
@@ -92,3 +94,19 @@ def test_ties_take_the_first_word_and_long_words_count_whole(spark):
 def test_tables_without_words(spark):
     assert result(spark, []) == {}
     assert result(spark, [None, "", "short words 1234567"]) == {}
+
+
+def test_many_visitors_of_one_block_take_bounded_memory():
+    draw = np.random.default_rng(5)
+    # Made-up words: a block, and as many visitors as a batch may hold at once.
+    host = draw.integers(97, 123, (2_048, 9), dtype=np.uint32)
+    visitors = draw.integers(97, 123, (60_000, 9), dtype=np.uint32)
+    visitors[-1] = host[7]
+    visitors[-1, 4] = ord("é")
+    tracemalloc.start()
+    found = list(spelling.near_words(visitors, np.arange(60_000), host, np.arange(2_048)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    word, visitor = spelling.spelled(host[7:8])[0], spelling.spelled(visitors[-1:])[0]
+    assert (visitor, 1, word, 7) in found and (word, 1, visitor, 59_999) in found
+    assert peak < 100e6, f"{peak / 1e6:.0f} MB"
